@@ -53,8 +53,9 @@ def coil_weight_reconciliation(r_cnvact: DataFrame) -> DataFrame:
     )
     return rows.groupBy("routing_code").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.avg("d").cast("double").alias("mean_difference"),
-        F.avg(F.abs("d")).cast("double").alias("mean_abs_difference"),
+        # Exact decimal sums divided once, so the means keep full precision.
+        (F.sum("d").cast("double") / F.count(F.lit(1))).alias("mean_difference"),
+        (F.sum(F.abs("d")).cast("double") / F.count(F.lit(1))).alias("mean_abs_difference"),
         F.max(F.abs("d")).cast("decimal(13,4)").alias("max_abs_difference"),
         F.count_if(F.abs("d") > 50).alias("over_50kg"),
     )

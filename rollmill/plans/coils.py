@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rollmill.functions.columns import elapsed_seconds, time_bucket
 from rollmill.operators.joins import broadcast_if_small, point_in_interval_join
 
-# Aluminium density in kg per mm^2 per metre is 2.7e-6; the length formula
-# uses 2700 with weight scaled by 1e6, the mass-balance check 0.0027.
-DENSITY = 2.7
+# Aluminium density: 2.7 g/cm3, i.e. 2700 kg/m3. With thickness and width in
+# mm and weight in kg, length in m = weight * 1e6 / (thickness * width * 2700).
+DENSITY_KG_M3 = 2700.0
 # Eject happens about 35 minutes after the slab leaves the furnace.
 FALLBACK_MINUTES = 35
 DURATION_NAME = "coil_completion_duration"
@@ -33,8 +33,8 @@ FACT_COLUMNS = [
 ]
 
 
-def length_column(weight, thickness, width, density: float = DENSITY) -> F.Column:
-    """Metres of strip: ``weight * 1e6 / (thickness * width * density * 1000)``.
+def length_column(weight, thickness, width, density_kg_m3: float = DENSITY_KG_M3) -> F.Column:
+    """Metres of strip: ``weight * 1e6 / (thickness * width * density_kg_m3)``.
 
     Computed in double precision. NULL when any input is NULL or a dimension
     is zero, so a bad measurement never fails the job.
@@ -42,11 +42,11 @@ def length_column(weight, thickness, width, density: float = DENSITY) -> F.Colum
     t, w = thickness.cast("double"), width.cast("double")
     return F.when(
         (t != 0) & (w != 0),
-        weight.cast("double") * F.lit(1e6) / (t * w * F.lit(density * 1000)),
+        weight.cast("double") * F.lit(1e6) / (t * w * F.lit(float(density_kg_m3))),
     )
 
 
-def coil_length(conversion: DataFrame, density: float = DENSITY) -> DataFrame:
+def coil_length(conversion: DataFrame, density_kg_m3: float = DENSITY_KG_M3) -> DataFrame:
     """Per staged conversion row: thickness, width, weight and length."""
     weight = F.coalesce("coil_weight_actual", "coil_weight_calculated")
     return conversion.select(
@@ -55,7 +55,10 @@ def coil_length(conversion: DataFrame, density: float = DENSITY) -> DataFrame:
         F.col("fm_del_width_average").alias("width"),
         weight.alias("weight"),
         length_column(
-            weight, F.col("fm_del_thickness_average"), F.col("fm_del_width_average"), density
+            weight,
+            F.col("fm_del_thickness_average"),
+            F.col("fm_del_width_average"),
+            density_kg_m3,
         ).alias("length"),
     )
 
