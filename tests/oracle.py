@@ -38,28 +38,46 @@ def duckdb_rows(input_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _exact(v):
+    """The part of a value compared exactly; floats compare with a tolerance."""
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.{digits}g}")
+        return "<float>"
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.{digits}g}")
+        return v.normalize()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_exact(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def compare(spark_rows: list[tuple], sql_rows: list[tuple], digits: int = 9) -> tuple[bool, str]:
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in sql_rows)
-    if a == b:
-        return True, f"{sum(a.values())} rows equal"
-    only_a = list((a - b).elements())[:3]
-    only_b = list((b - a).elements())[:3]
+def _floats(r) -> list[float]:
+    return [v for v in r if isinstance(v, float)]
+
+
+def _close(a: list[float], b: list[float], rel: float) -> bool:
+    return all(
+        (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+        for x, y in zip(a, b)
+    )
+
+
+def compare(spark_rows: list[tuple], sql_rows: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
+    """Order-insensitive comparison; floats may differ by ``rel`` relative."""
+    def groups(rows):
+        g: dict = {}
+        for r in rows:
+            g.setdefault(tuple(_exact(v) for v in r), []).append(_floats(r))
+        return {k: sorted(v) for k, v in g.items()}
+
+    a, b = groups(spark_rows), groups(sql_rows)
+    bad = [k for k in set(a) | set(b) if len(a.get(k, [])) != len(b.get(k, []))]
+    if not bad:
+        bad = [k for k in a if not all(_close(x, y, rel) for x, y in zip(a[k], b[k]))]
+    if not bad:
+        return True, f"{len(spark_rows)} rows equal"
+    k = bad[0]
     return False, (
-        f"spark {sum(a.values())} rows, sql {sum(b.values())} rows; "
-        f"only in spark: {only_a}; only in sql: {only_b}"
+        f"spark {len(spark_rows)} rows, sql {len(sql_rows)} rows; first differing key {k}: "
+        f"spark {a.get(k)}; sql {b.get(k)}"
     )
