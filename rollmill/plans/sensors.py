@@ -198,3 +198,34 @@ def signal_session_bursts(spark: SparkSession, input_dir: str) -> DataFrame:
 def signal_stream_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay of the watermarked stream dedup, one micro-batch per batch id."""
     return stream_ops.dedup_replay(_signals(spark, input_dir))
+
+
+def coil_signal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per coil and signal, statistics of the readings taken while it was rolled."""
+    from rollmill.plans.staging import stg_tracking
+
+    return sig.coil_signal_profile(
+        _signals(spark, input_dir),
+        stg_tracking(read_raw(spark, input_dir, "r_trkact")),
+        read_raw(spark, input_dir, "signal_master"),
+    )
+
+
+# Readings before this time train the anomaly profile; later ones are scored.
+ANOMALY_CUTOFF = dt.datetime(2026, 3, 15)
+
+
+def signal_anomaly_model(spark: SparkSession, input_dir: str, cutoff: dt.datetime = ANOMALY_CUTOFF) -> DataFrame:
+    """Readings from ``cutoff`` on, scored against each signal's learned range."""
+    from rollmill.plans import models
+
+    return models.signal_anomaly_model(_signals(spark, input_dir), read_raw(spark, input_dir, "signal_master"), cutoff)
+
+
+def coil_reject_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Held-out coils scored by a rejection model trained on the others."""
+    from rollmill.plans import models
+    from rollmill.plans.staging import stg_tracking
+
+    prepare(spark)
+    return models.coil_reject_model(read_raw(spark, input_dir, "r_cnvact"), stg_tracking(read_raw(spark, input_dir, "r_trkact")))

@@ -346,3 +346,41 @@ def arrival_delay_quantiles_approx(readings: DataFrame, accuracy: int = 10000) -
         *PAIR, "day", "reading_count",
         F.col("_q")[0].alias("p50_delay_seconds"), F.col("_q")[1].alias("p99_delay_seconds"),
     )
+
+
+def coil_signal_profile(readings: DataFrame, tracking: DataFrame, signal_master: DataFrame) -> DataFrame:
+    """Per coil and signal: statistics of the readings taken while the coil
+    was rolled, from furnace extraction to coiler off.
+
+    Each coil's rolling span is the union of its tracking rows; an epoch
+    furnace time means the time is missing. Spans are expanded to five-minute
+    bins so the join with the readings is an equi-join on the bin.
+    """
+    from rollmill.functions.columns import epoch_to_null
+
+    spans = (
+        tracking.select(
+            "coil_id",
+            epoch_to_null("fce_extract_timestamp_utc").alias("_s"),
+            F.col("dc_z_off_timestamp_utc").alias("_e"),
+        )
+        .where(F.col("_s").isNotNull() & F.col("_e").isNotNull() & (F.col("_e") > F.col("_s")))
+        .groupBy("coil_id")
+        .agg(F.min("_s").alias("_start"), F.max("_e").alias("_end"))
+    )
+    rows = readings.where(
+        F.col("device_id").isNotNull() & F.col("signal_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    )
+    j = point_in_interval_join(rows, spans, "event_timestamp", "_start", "_end", how="inner", bin_seconds=300)
+    agg = j.groupBy("coil_id", *PAIR).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("stddev_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.min("event_timestamp").alias("first_event_timestamp"),
+        F.max("event_timestamp").alias("last_event_timestamp"),
+    )
+    master = broadcast_if_small(signal_master.select(*PAIR, "unit").distinct())
+    return agg.join(master, PAIR, "left").select("coil_id", *PAIR, *agg.columns[3:], "unit")
