@@ -66,6 +66,12 @@ def write_version(df: DataFrame, root: str, label: str) -> str:
     return path
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Write the success marker that makes a multi-part version folder visible."""
+    fs, p = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     labels = []
     for name in list_subdirs(spark, root):
