@@ -129,7 +129,9 @@ def keyed_upsert(
     else:
         merged = updates
     staged = f"{work_dir}/staged-upsert-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").partitionBy(*partition_by).parquet(staged)
+    # One file per partition value: a rollup partition is bounded by the number
+    # of keys it can hold, not by the volume of raw data behind it.
+    merged.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staged)
     (
         read_table(spark, staged, schema)
         .write.mode("overwrite")
