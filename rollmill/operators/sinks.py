@@ -98,6 +98,18 @@ def assert_unique_keys(df: DataFrame, keys: list[str]) -> None:
         raise DuplicateKeyError(f"repeated update key {dup[0].asDict()}")
 
 
+def materialize(df: DataFrame, work_dir: str, name: str) -> DataFrame:
+    """Write ``df`` below ``work_dir`` and return it read back.
+
+    Used where a result feeds several actions: it is computed once, and its
+    lineage is cut, so a lost executor later re-reads a file instead of
+    recomputing from the raw inputs.
+    """
+    path = f"{work_dir}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keyed_upsert(
     spark: SparkSession,
     table_path: str,
@@ -109,16 +121,18 @@ def keyed_upsert(
 ) -> DataFrame:
     """Insert new keys and replace all other columns of existing keys.
 
-    Only the partitions holding updated keys are rewritten; stored rows of
-    other keys in them are carried over unchanged, other partitions are not
-    touched. Merged partitions are first staged below ``work_dir``, so the
-    final overwrite never reads the table it writes; if the job dies during
-    that overwrite, rerunning the same upsert restores the partitions.
-    Replaying the same updates leaves the table unchanged.
+    The update set is materialized once below ``work_dir`` and checked for
+    repeated keys. Only the partitions holding updated keys are rewritten;
+    stored rows of other keys in them are carried over unchanged, other
+    partitions are not touched. Merged partitions are first staged below
+    ``work_dir``, so the final overwrite never reads the table it writes; if
+    the job dies during that overwrite, rerunning the same upsert restores
+    the partitions. Replaying the same updates leaves the table unchanged.
     """
+    schema = updates.schema
+    updates = materialize(updates, work_dir, "upsert-input")
     if check_unique:
         assert_unique_keys(updates, keys)
-    schema = updates.schema
     if path_exists(spark, table_path):
         current = read_table(spark, table_path, schema)
         touched = updates.select(*partition_by).distinct()
