@@ -175,8 +175,10 @@ def _run_stream(spark, source, build, scratch, name, mode="update"):
     state = {}
 
     def keep(batch, _id):
+        if mode == "complete":
+            state.clear()
         for r in batch.collect():
-            state[tuple(r)[:3] if mode == "update" else tuple(r)] = tuple(r)
+            state[tuple(r)[:3] if mode in ("update", "complete") else tuple(r)] = tuple(r)
 
     q = so.start_stateful(spark, build(stream), out, mode, keep, {"availableNow": True})
     q.awaitTermination()
@@ -287,3 +289,13 @@ def test_anomaly_model_flags_spikes_and_faults(spark):
     out = models.signal_anomaly_model(_readings(spark, rows), master, cut).where("is_anomaly").collect()
     assert {(r.value, r.reason) for r in out} >= {(90.0, "out_of_range"), (-9999.0, "fault_code")}
     assert len(out) <= 4
+
+
+def test_sliding_average_stream_equals_batch(spark, scratch):
+    rows = _coarse(_made_up_readings(150, seed=13), minutes=30)
+    src = scratch + "/src"
+    df = _write_batches(spark, rows, src)
+    streamed = _run_stream(spark, src, so.sliding_average, scratch, "sl", mode="complete")
+    batch = [tuple(r) for r in so.sliding_average(df).collect()]
+    norm = lambda rs: sorted((a, b, c, d, e, round(f, 9)) for a, b, c, d, e, f in rs)
+    assert norm(streamed) == norm(batch)
