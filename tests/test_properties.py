@@ -299,3 +299,39 @@ def test_sliding_average_stream_equals_batch(spark, scratch):
     batch = [tuple(r) for r in so.sliding_average(df).collect()]
     norm = lambda rs: sorted((a, b, c, d, e, round(f, 9)) for a, b, c, d, e, f in rs)
     assert norm(streamed) == norm(batch)
+
+
+def test_rollup_statement_rerun_changes_nothing(spark, scratch):
+    base = os.path.join(data_dir(), "sf0.001")
+    first = sorted(map(tuple, sensors.signal_rollup_statement(spark, base, scratch + "/wh").collect()), key=str)
+    second = sorted(map(tuple, sensors.signal_rollup_statement(spark, base, scratch + "/wh").collect()), key=str)
+    assert first == second and first
+
+
+def test_watermark_rollup_restart_gives_the_same_result(spark, scratch):
+    from rollmill.sources.raw import SIGNALS
+
+    rows = _coarse(_made_up_readings(150, seed=21))
+    src = scratch + "/src"
+    df = _write_batches(spark, rows, src)
+    out, ck = scratch + "/wm_out", scratch + "/wm_ck"
+
+    def run(limit):
+        stream = spark.readStream.schema(SIGNALS).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+        q = so.start_watermark_rollup(spark, stream, ck, out, scratch, trigger={"availableNow": True})
+        q.awaitTermination()
+
+    # A stop after part of the files: the source folder holds the first files only.
+    folders = sorted(os.listdir(src))
+    hidden = scratch + "/later"
+    os.makedirs(hidden)
+    for f in folders[len(folders) // 2:]:
+        os.rename(os.path.join(src, f), os.path.join(hidden, f))
+    run(None)
+    for f in folders[len(folders) // 2:]:
+        os.rename(os.path.join(hidden, f), os.path.join(src, f))
+    run(None)
+    streamed = [tuple(r) for r in spark.read.parquet(out).drop("event_date").collect()]
+    replay = [tuple(r) for r in so.watermark_rollup_replay(df).collect()]
+    norm = lambda rs: sorted((a, b, c, d, e, round(f, 9) if f is not None else None, g) for a, b, c, d, e, f, g in rs)
+    assert norm(streamed) == norm(replay)
