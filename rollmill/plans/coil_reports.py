@@ -16,9 +16,8 @@ from rollmill.functions.columns import (
     zero_to_null,
 )
 from rollmill.operators.joins import broadcast_if_small
-from rollmill.operators.history import versions_as_of
 from rollmill.plans.coils import base_shift_per_hour, coil_length, with_dim_shift
-from rollmill.sources.raw import R_CNVACT, R_TRKACT
+from rollmill.sources.raw import R_CNVACT
 
 FLAG_COLUMNS = ["b_weightopeflag", "b_isrejected", "b_inspectcomp", "b_holdmove", "b_insprequest"]
 # Mass per millimetre of width and thickness and metre of length, in kg.

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rollmill.functions.columns import surrogate_key
 from rollmill.operators import history as hist
 from rollmill.operators.joins import time_bin, valid_interval
-from rollmill.operators import sinks
 from rollmill.plans.staging import SHIFT_COLUMNS, stage_shift_rows
 
 SHIFT_KEY = "shift_id"

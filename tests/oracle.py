@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 from pathlib import Path
 
 import duckdb

@@ -5,12 +5,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from rawdata import EPOCH, conversion_row, day, shift_row, write_tables
 from rollmill.operators import history as hist
 from rollmill.plans import mill, sensors
-from rollmill.plans import signals as sig
 
 
 @pytest.fixture()
