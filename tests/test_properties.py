@@ -213,6 +213,25 @@ def test_dedup_stream_emits_the_replay_readings(spark, scratch):
     assert sorted(map(key, streamed), key=str) == sorted(map(key, replay), key=str)
 
 
+def test_dedup_step_stream_equals_its_replay_exactly(spark, scratch):
+    from rollmill.sources.raw import SIGNALS
+
+    rows = _made_up_readings(150, seed=17)
+    # Copies of the same readings in another file of the same batch and in later batches.
+    rows += [(r[0], r[1], r[2], r[3], r[4], "a" + r[5], r[6]) for r in rows[:25]]
+    rows += [(r[0], r[1], r[2], r[3], r[4] + 25, "z", r[6]) for r in rows[25:50]]
+    rows = _coarse(rows)
+    src = scratch + "/src"
+    df = _write_batches(spark, rows, src)
+    stream = spark.readStream.schema(SIGNALS).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    out = scratch + "/dedup_out"
+    q = so.start_dedup(spark, stream, scratch + "/dedup_ck", out, trigger={"availableNow": True})
+    q.awaitTermination()
+    streamed = spark.read.schema(READING_SCHEMA).parquet(*[f"{out}/{d}" for d in os.listdir(out) if d.startswith("mb=")])
+    replay = so.dedup_replay(df)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, replay.collect()), key=str)
+
+
 def _brute_sessions(times, gap):
     out, start, last = [], None, None
     for t in sorted(times):
