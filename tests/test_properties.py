@@ -354,3 +354,26 @@ def test_watermark_rollup_restart_gives_the_same_result(spark, scratch):
     replay = [tuple(r) for r in so.watermark_rollup_replay(df).collect()]
     norm = lambda rs: sorted((a, b, c, d, e, round(f, 9) if f is not None else None, g) for a, b, c, d, e, f, g in rs)
     assert norm(streamed) == norm(replay)
+
+
+def test_coil_signal_profile_counts_readings_inside_each_rolling_span(spark):
+    trk = spark.createDataFrame(
+        [
+            ("C1", at(100), at(400)),
+            ("C2", at(300), at(900)),
+            ("C2", at(310), at(950)),  # a re-sent row widens the span
+            ("C3", dt.datetime(1970, 1, 1), at(500)),  # epoch furnace time: span unknown
+            ("C4", at(700), at(600)),  # coiler off before extraction: no span
+        ],
+        "coil_id string, fce_extract_timestamp_utc timestamp_ntz, dc_z_off_timestamp_utc timestamp_ntz",
+    )
+    times = [50, 100, 250, 300, 399.999, 400, 600, 949.999, 950, 2000]
+    readings = _readings(spark, [("d", "s", at(t), float(t), 1, "f", at(t)) for t in times] + [("d", "s", None, 1.0, 1, "f", at(0))])
+    master = spark.createDataFrame([("d", "s", "mm", "x")], "device_id string, signal_id string, unit string, description string")
+    got = {r.coil_id: (r.reading_count, r.min_value, r.max_value, r.unit) for r in sig.coil_signal_profile(readings, trk, master).collect()}
+    spans = {"C1": (100, 400), "C2": (300, 950)}
+    expected = {}
+    for coil, (s, e) in spans.items():
+        inside = [t for t in times if s <= t < e]
+        expected[coil] = (len(inside), float(min(inside)), float(max(inside)), "mm")
+    assert got == expected
