@@ -144,7 +144,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
 
     small_batches(documents.sparkSession)
     schema = "bias double, features array<long>, weights array<double>"
-    row = sample.select("text", "toxic").coalesce(1).mapInPandas(learn, schema).first()
+    row = sample.select("text", "toxic").repartition(1).mapInPandas(learn, schema).first()
     return Model(row.bias, np.array(row.features, np.int64), np.array(row.weights, np.float64))
 
 
