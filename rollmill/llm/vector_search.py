@@ -38,7 +38,7 @@ QUERY_PART = 2048
 def choose_pivots(sample: np.ndarray) -> np.ndarray:
     """Centres of clusters in the sample, after a few rounds of k-means."""
     pivots = sample[:: max(1, len(sample) // PIVOTS)][:PIVOTS].copy()
-    for _ in range(5):
+    for _ in range(5 if len(sample) else 0):
         nearest = _distances(sample, pivots).argmin(axis=1)
         for p in np.unique(nearest):
             pivots[p] = sample[nearest == p].mean(axis=0)
