@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from rollmill.llm.tables import ascii_lower, text_or_empty, write_working_table
 from rollmill.session import new_work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else each partition of the state reserves several megabytes of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Copies of one text compared with each copy of the text that stays.
 COPIES_PER_PART = 1000
 
@@ -86,15 +89,17 @@ def deduplicate(spark: SparkSession, path: str, state_dir: str | None = None) ->
     Columns: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``
     (of the lower-cased text). ``state_dir`` defaults to a new folder below the shared one.
     """
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         state = update_state(spark, path, state_dir or new_work_dir(spark, "exact-dedup-state"))
         members = write_working_table(
             _located(spark.read.parquet(path)).join(state, "digest"), "exact-dedup-members"
         )
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     stays = (F.col("group_size") == 1) | (F.col("at") == F.col("keep_at"))
     return _result(members.filter(stays), True).unionByName(
         _result(_compare_texts(spark.read.parquet(path), members), False)
