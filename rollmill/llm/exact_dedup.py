@@ -112,8 +112,11 @@ def _compare_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
     The run stops if two texts differ in spite of equal digests. Large groups are
     dealt over several parts, each with its own copy of the text that stays.
     """
-    texts = documents.select(_location().alias("at"), _folded().alias("folded")).join(
-        members.filter("group_size > 1"), "at"
+    texts = write_working_table(
+        documents.select(_location().alias("at"), _folded().alias("folded")).join(
+            members.filter("group_size > 1"), "at"
+        ),
+        "exact-dedup-texts",
     )
     parts = F.col("group_size") / COPIES_PER_PART
     staying = texts.filter(F.col("at") == F.col("keep_at")).select(
