@@ -190,13 +190,15 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     new = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
     removed = F.pandas_udf(remove, "kept_bytes binary, n_bytes long, n_removed long, n_spans long")
     spans = repeated_strings(documents)
-    keyed = documents.select(*_identity(), F.struct(*(c for c in documents.columns if c not in (*new, "text"))).alias("document"))
+    others = [c for c in documents.columns if c not in (*new, "doc_id", "text")]
+    # Without other columns, Spark can reuse the shuffle of the texts from the search above.
+    keyed = documents.select(*_identity(), *([F.struct(*others).alias("others")] if others else []))
     same = [F.col("t.doc_id").eqNullSafe(F.col("s.doc_id")), F.col("t.copy") == F.col("s.copy")]
     return (
         keyed.alias("t")
         .join(spans.alias("s"), same, "left")
-        .select("document", F.col("t.text"), removed("t.text", "s.spans").alias("removed"))
-        .select("document.*", "text", "removed.*")
+        .select(*("t." + c for c in keyed.columns if c != "copy"), removed("t.text", "s.spans").alias("removed"))
+        .select("doc_id", "text", *(["others.*"] if others else []), "removed.*")
     )
 
 
