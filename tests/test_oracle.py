@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from conftest import data_dir
+from rawdata import data_dir
 
 NAMES = oracle.oracle_names()
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from rawdata import data_dir
 from rollmill.plans import mill, sensors
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"]

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from rawdata import data_dir
 from rollmill.operators import sinks
 from rollmill.operators.joins import point_in_interval_join
 from rollmill.operators.sequence import session_starts, with_previous_time

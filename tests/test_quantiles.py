@@ -5,7 +5,7 @@ import os
 
 import pandas as pd
 
-from conftest import data_dir
+from rawdata import data_dir
 from rollmill.plans import sensors
 
 
