@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -62,7 +63,9 @@ def write_version(df: DataFrame, root: str, label: str) -> str:
     writer that dies half-way leaves no version readers would take.
     """
     path = f"{root}/v={label}"
-    df.write.mode("errorifexists").parquet(path)
+    committed = path_exists(df.sparkSession, f"{path}/_SUCCESS")
+    # What a writer that died half-way has left is replaced.
+    df.write.mode("errorifexists" if committed else "overwrite").parquet(path)
     return path
 
 
@@ -136,6 +139,10 @@ def keyed_upsert(
     if path_exists(spark, table_path):
         current = read_table(spark, table_path, schema)
         touched = updates.select(*partition_by).distinct()
+        # As literals, the touched partitions (a few dates) prune the scan.
+        for column in partition_by:
+            values = [row[0] for row in touched.select(column).distinct().collect()]
+            current = current.where(F.col(column).isin(values))
         kept = current.join(touched, partition_by, "left_semi").join(
             updates.select(*keys), keys, "left_anti"
         )
@@ -143,9 +150,8 @@ def keyed_upsert(
     else:
         merged = updates
     staged = f"{work_dir}/staged-upsert-{uuid.uuid4().hex[:12]}"
-    # One file per partition value: a rollup partition is bounded by the number
-    # of keys it can hold, not by the volume of raw data behind it.
-    merged.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staged)
+    # Rebalancing gives small partitions one file and splits large ones over tasks.
+    merged.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staged)
     (
         read_table(spark, staged, schema)
         .write.mode("overwrite")

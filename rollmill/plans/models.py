@@ -70,14 +70,14 @@ def coil_features(r_cnvact: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def coil_reject_model(r_cnvact: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Train on four fifths of the decided coils, score the held-out fifth.
+    """Train on four fifths of the decided coils; score the held-out fifth and all undecided coils.
 
-    Returns per held-out coil: coil_id, label (1 rejected, 0 not, NULL
+    Returns per scored coil: coil_id, label (1 rejected, 0 not, NULL
     undecided), reject_probability and prediction.
     """
     data = coil_features(r_cnvact, tracking)
     train = data.where(~F.col("holdout") & F.col("label").isNotNull())
-    test = data.where(F.col("holdout"))
+    test = data.where(F.col("holdout") | F.col("label").isNull())
     inputs = NUMERIC_FEATURES + [f"{c}_missing" for c in NUMERIC_FEATURES] + ["routing_vec"]
     pipeline = Pipeline(
         stages=[
