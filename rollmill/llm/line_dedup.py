@@ -48,8 +48,9 @@ def drop_common_lines(
 ) -> DataFrame:
     """``documents`` without their common lines, with ``n_lines`` before and ``n_dropped``."""
     keyed = documents.select(*_row_key(), _line_keys(min_chars).alias("keys"))
+    # The outer forms spare a filter that would compute the keys a second time.
     common = (
-        keyed.select(F.explode(F.array_distinct("keys")).alias("key"))
+        keyed.select(F.explode_outer(F.array_distinct("keys")).alias("key"))
         .filter("key IS NOT NULL")
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("documents"))
@@ -57,7 +58,7 @@ def drop_common_lines(
         .select("key")
     )
     dropped = (
-        keyed.select("row_a", "row_b", F.posexplode("keys").alias("at", "key"))
+        keyed.select("row_a", "row_b", F.posexplode_outer("keys").alias("at", "key"))
         .filter("key IS NOT NULL")
         .join(common, "key", "left_semi")
         .groupBy("row_a", "row_b")
