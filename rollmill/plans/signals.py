@@ -285,17 +285,43 @@ def unmapped_signal_monitor(readings: DataFrame, signal_master: DataFrame) -> Da
 
 def lake_file_inventory(readings: DataFrame) -> DataFrame:
     """Per lake file: rows, pairs, time ranges and batches it holds."""
-    return readings.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    # The distinct counts multiply their input, so they run over groups, not readings.
+    groups = readings.groupBy("source_file", *PAIR, "batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("event_timestamp").alias("first_event"),
+        F.max("event_timestamp").alias("last_event"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+    return groups.groupBy("source_file").agg(
+        F.sum("rows").alias("row_count"),
         F.count_distinct(F.struct(*PAIR)).alias("pair_count"),
-        F.min("event_timestamp").alias("first_event_timestamp"),
-        F.max("event_timestamp").alias("last_event_timestamp"),
-        F.min("arrived_at").alias("first_arrived_at"),
-        F.max("arrived_at").alias("last_arrived_at"),
+        F.min("first_event").alias("first_event_timestamp"),
+        F.max("last_event").alias("last_event_timestamp"),
+        F.min("first_arrival").alias("first_arrived_at"),
+        F.max("last_arrival").alias("last_arrived_at"),
         F.count_distinct("batch_id").alias("batch_count"),
     )
 
 
+def late_repair(readings: DataFrame, rollup: DataFrame, run_ts: dt.datetime, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """The extended rollup's rows to write where ``rollup`` lacks late readings.
+
+    ``missed_count`` is the number of readings that came after the bucket's last
+    lookback refresh, ``was_absent`` whether the bucket had no row at all.
+    """
+    late = F.col("arrived_at") > F.col("event_time_minute") + F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
+    fresh = with_minute(usable(readings)).groupBy(*BUCKET).agg(*extended_aggs(), F.count_if(late).alias("missed_count"))
+    stored = rollup.select(*BUCKET, F.col("record_count").alias("stored_count"))
+    return (
+        fresh.where(F.col("missed_count") > 0)
+        .join(stored, BUCKET, "left")
+        .where(F.coalesce("stored_count", F.lit(0)) < F.col("record_count"))
+        .withColumn("updated_at", F.lit(run_ts).cast("timestamp_ntz"))
+        .select(*EXTENDED_COLUMNS, "missed_count", F.col("stored_count").isNull().alias("was_absent"))
+    )
+
+
 def shift_signal_summary(readings: DataFrame, live_shifts: DataFrame) -> DataFrame:
     """Per shift and signal: readings and value statistics during the shift."""
     rows = readings.where(F.col("device_id").isNotNull() & F.col("event_timestamp").isNotNull())
