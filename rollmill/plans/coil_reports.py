@@ -62,12 +62,11 @@ def coil_weight_reconciliation(r_cnvact: DataFrame) -> DataFrame:
 
 def _repeats(df: DataFrame, source: str) -> DataFrame:
     """Ids in more than one row, with the number of distinct full rows."""
-    full = df.groupBy(*df.columns).count()
+    repeated = df.where(F.col("c_coilid").isNotNull()).groupBy("c_coilid").count().where(F.col("count") > 1)
+    full = df.join(repeated, "c_coilid", "left_semi").groupBy(*df.columns).count()
     return (
-        full.where(F.col("c_coilid").isNotNull())
-        .groupBy("c_coilid")
+        full.groupBy("c_coilid")
         .agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("n") > 1)
         .select(F.lit(source).alias("source"), F.col("c_coilid").alias("coil_id"), "n", "distinct_rows")
     )
 

@@ -13,19 +13,34 @@ folder (``spark.checkpoint.dir``) unless a warehouse folder is passed.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollmill.operators import quality as q
 from rollmill.operators import sinks
 from rollmill.plans import coil_reports as reports
-from rollmill.plans import coils, shifts, staging
+from rollmill.plans import coil_plans, coils, shifts, staging
 from rollmill.session import new_work_dir, prepare
 from rollmill.sources.raw import read_raw
 
 AS_OF_DEFAULT = dt.datetime(2026, 3, 15)
 
+#: The models of the batch build by layer and kind.
+MODELS = {
+    ("staging", "view"): ["stg_conversion", "stg_tracking", "stg_shift"],
+    ("snapshot", "table"): ["snap_shift"],
+    ("intermediate", "view"): [
+        "int_coil_length",
+        "int_coil_process_duration",
+        "int_shift_attribution_timestamp",
+        "int_coil_shift_attribution",
+    ],
+    ("marts", "table"): ["dim_shift", "fact_coil_completion", "fact_coil_rejection"],
+    ("aggregates", "view"): ["agg_hourly_coil_production"],
+}
+
 
 class MillBuild:
     """The staged, intermediate and published coil models of one input."""
@@ -47,6 +62,10 @@ class MillBuild:
     def tracking(self) -> DataFrame:
         return staging.stg_tracking(self.raw("r_trkact"))
 
+    @cached_property
+    def pdi(self) -> DataFrame:
+        return staging.stg_pdi(self.raw("r_pdi"))
+
     @cached_property
     def shifts(self) -> DataFrame:
         return staging.stg_shift(self.raw("r_shift"))
@@ -122,13 +141,43 @@ class MillBuild:
     def build(self) -> DataFrame:
         """The whole batch build; returns the hourly aggregate.
 
-        Rerunning on the same warehouse replaces the dimension and facts and
-        replays the last snapshot run, which changes nothing.
+        Every model can then be read in SQL by its name. Rerunning on the same
+        warehouse replaces the dimension and facts and replays the last snapshot
+        run, which changes nothing.
         """
         self.register_views()
-        _ = self.fact_coil_completion, self.fact_coil_rejection
+        tables = {
+            "snap_shift": self.shift_history,
+            "dim_shift": self.dim_shift,
+            "fact_coil_completion": self.fact_coil_completion,
+            "fact_coil_rejection": self.fact_coil_rejection,
+            "agg_hourly_coil_production": self.hourly,
+        }
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
         return self.hourly
 
+    def checked_build(self) -> DataFrame:
+        """``build``, failing when any quality check does.
+
+        All checks are reported first, in the warehouse's ``quality_report``.
+        """
+        hourly = self.build()
+        q.enforce(sinks.overwrite_table(self.quality_report(), f"{self.warehouse}/quality_report"))
+        return hourly
+
+    def catalog(self) -> DataFrame:
+        """Build all models; one row for each with the rows that SQL users find in it."""
+        self.build()
+        counts = [
+            self.spark.table(model).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(model).alias("model"), F.lit(layer).alias("layer"), F.lit(kind).alias("kind"), "row_count"
+            )
+            for (layer, kind), models in MODELS.items()
+            for model in models
+        ]
+        return reduce(DataFrame.unionByName, counts)
+
     # Quality gate ------------------------------------------------------------
     def quality_checks(self) -> tuple[dict[str, DataFrame], list[q.Check]]:
         a, t, ln, d = (
@@ -139,7 +188,8 @@ class MillBuild:
         )
         fc, fr, h = "fact_coil_completion", "fact_coil_rejection", "agg_hourly_coil_production"
         models = {
-            a: self.shift_attribution,
+            # Written once: its uniqueness checks would each repeat the range join.
+            a: sinks.materialize(self.shift_attribution, self.warehouse, "checked-attribution"),
             t: self.attribution_timestamp,
             ln: self.coil_length,
             d: self.process_duration,
@@ -147,8 +197,6 @@ class MillBuild:
             fr: self.fact_coil_rejection,
             h: self.hourly,
         }
-        from pyspark.sql import functions as F
-
         balance = F.abs(reports.mass_balance_deviation()) < F.lit(reports.MASS_TOLERANCE_KG)
         checks = [
             q.unique_combination(a, "shift_id", "coil_id"),
@@ -280,12 +328,34 @@ def attribution_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
 def mill_quality_gate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Evaluate all declared checks on the built models; one row per check.
 
-    The report is returned, not enforced; pass it to
-    ``rollmill.operators.quality.enforce`` to fail a pipeline run.
+    The report is returned, not enforced; ``MillBuild.checked_build`` fails a
+    build whose checks fail.
     """
     return MillBuild(spark, input_dir).quality_report()
 
 
+def mill_model_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All models of the batch build, published by name, with their row counts."""
+    return MillBuild(spark, input_dir).catalog()
+
+
+def stg_pdi(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Typed, cleaned production plan records; every raw row is kept."""
+    return MillBuild(spark, input_dir).pdi
+
+
+def coil_plan_vs_actual(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per coil, planned against measured thickness, width and routing."""
+    b = MillBuild(spark, input_dir)
+    return coil_plans.coil_plan_vs_actual(b.pdi, b.conversion)
+
+
+def slab_metal_yield(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per slab, the share of its weight that became coils."""
+    b = MillBuild(spark, input_dir)
+    return coil_plans.slab_metal_yield(b.pdi, b.conversion)
+
+
 def shift_calendar_as_of(spark: SparkSession, input_dir: str, at: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
     """The shift calendar as it was known at ``at``."""
     return shifts.shift_calendar_as_of(MillBuild(spark, input_dir).shift_history, at)

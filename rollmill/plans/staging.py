@@ -81,6 +81,57 @@ def stg_tracking(r_trkact: DataFrame) -> DataFrame:
     )
 
 
+def stg_pdi(r_pdi: DataFrame) -> DataFrame:
+    """One typed row per raw production plan record, in the raw column order.
+
+    Superseded and faulty records stay, marked by their expiry and error flag.
+    """
+    c = F.col
+    return r_pdi.select(
+        c("c_piecename").alias("piecename"),
+        compact_timestamp("c_historykeytm").alias("timestamp_local"),
+        c("gt_historykeytm").alias("timestamp_utc"),
+        c("c_slabid").alias("slab_id"),
+        c("c_coilid").alias("coil_id"),
+        tristate_flag("b_iserrordata").alias("is_error_data"),
+        epoch_to_null("gt_expiretm").alias("expire_timestamp_utc"),
+        c("i_ghostcoilmode").alias("ghost_coil_mode"),
+        tristate_flag("b_mdllrnskip").alias("mdllrn_skip"),
+        c("c_gradename").alias("grade_name"),
+        measure("f_slabthkcold").alias("slab_thickness_cold"),
+        measure("f_slablencold").alias("slab_length_cold"),
+        measure("f_slabwidcold").alias("slab_width_cold"),
+        zero_to_null("f_slabwt").alias("slab_weight"),
+        c("i_slabidctr").alias("slab_id_ctr"),
+        measure("f_rmdelthktarg").alias("rm_del_thickness_target"),
+        measure("f_rmdeltemptarg").alias("rm_del_temperature_target"),
+        measure("f_rmdeltemptolpos").alias("rm_del_temperature_target_tolerance_positive"),
+        measure("f_rmdeltemptolneg").alias("rm_del_temperature_target_tolerance_negative"),
+        measure("f_rmdelthkcold").alias("rm_del_thickness_cold"),
+        measure("f_rmdelwidcold").alias("rm_del_width_cold"),
+        measure("f_fmenttemptarg").alias("fm_ent_temperature_target"),
+        measure("f_rsucalcxfrthick").alias("rsucalcxfrthick"),
+        tristate_flag("b_isrecharged").alias("is_recharged_flag"),
+        measure("f_fmdelthktarg").alias("fm_del_thickness_target"),
+        measure("f_fmdelthktargorg").alias("fm_del_thickness_target_original"),
+        measure("f_fmdelthknom").alias("fm_del_thickness_nominal"),
+        measure("f_fmdelwidtarg").alias("fm_del_width_target"),
+        measure("f_fmdelwidtargorg").alias("fm_del_width_target_original"),
+        measure("f_fmdelwidnom").alias("fm_del_width_nominal"),
+        c("c_producttype").alias("product_type"),
+        c("i_dividecuts").alias("number_of_devide_cuts"),
+        tristate_flag("b_isdivided").alias("is_divided"),
+        c("i_routingcode").alias("routing_code"),
+        measure("f_slabthkcoldorg").alias("slab_thickness_cold_original"),
+        measure("f_slablencoldorg").alias("slab_length_cold_original"),
+        measure("f_slabwidcoldorg").alias("slab_width_cold_original"),
+        zero_to_null("f_slabwtorg").alias("slab_weight_original"),
+        c("i_sequenceno").alias("sequence_no"),
+        c("c_plannedcoilid").alias("planned_coil_id"),
+        c("c_plannedslabid").alias("planned_slab_id"),
+    )
+
+
 def stage_shift_rows(r_shift: DataFrame) -> DataFrame:
     """Typed shift rows of any extracts, keeping the extract time."""
     c = F.col

@@ -43,6 +43,24 @@ R_CNVACT = _schema(
 # Tracking times of each coil.
 R_TRKACT = _schema(("c_coilid", S), ("gt_fceextracttm", T), ("gt_dczdotm", T))
 
+# Production input data: the plan each coil is rolled to.
+R_PDI = _schema(
+    ("c_piecename", S), ("c_historykeytm", S), ("gt_historykeytm", T),
+    ("c_slabid", S), ("c_coilid", S), ("b_iserrordata", I), ("gt_expiretm", T),
+    ("i_ghostcoilmode", I), ("b_mdllrnskip", I), ("c_gradename", S),
+    ("f_slabthkcold", D), ("f_slablencold", D), ("f_slabwidcold", D),
+    ("f_slabwt", D), ("i_slabidctr", I), ("f_rmdelthktarg", D),
+    ("f_rmdeltemptarg", D), ("f_rmdeltemptolpos", D), ("f_rmdeltemptolneg", D),
+    ("f_rmdelthkcold", D), ("f_rmdelwidcold", D), ("f_fmenttemptarg", D),
+    ("f_rsucalcxfrthick", D), ("b_isrecharged", I), ("f_fmdelthktarg", D),
+    ("f_fmdelthktargorg", D), ("f_fmdelthknom", D), ("f_fmdelwidtarg", D),
+    ("f_fmdelwidtargorg", D), ("f_fmdelwidnom", D), ("c_producttype", S),
+    ("i_dividecuts", I), ("b_isdivided", I), ("i_routingcode", I),
+    ("f_slabthkcoldorg", D), ("f_slablencoldorg", D), ("f_slabwidcoldorg", D),
+    ("f_slabwtorg", D), ("i_sequenceno", I), ("c_plannedcoilid", S),
+    ("c_plannedslabid", S),
+)
+
 # Shift calendar, one full copy per extract.
 R_SHIFT = _schema(
     ("c_shiftcode", S), ("gt_starttime", T), ("gt_endtime", T), ("i_shiftno", I),
@@ -71,6 +89,7 @@ INGEST_MANIFEST = _schema(
 RAW_SCHEMAS: dict[str, StructType] = {
     "r_cnvact": R_CNVACT,
     "r_trkact": R_TRKACT,
+    "r_pdi": R_PDI,
     "r_shift": R_SHIFT,
     "signals": SIGNALS,
     "signal_master": SIGNAL_MASTER,

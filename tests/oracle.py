@@ -13,7 +13,7 @@ import rollmill
 from rollmill.plans import mill, sensors
 
 SQL_DIR = Path(rollmill.__file__).parent / "plans" / "sql"
-TABLES = ["r_cnvact", "r_trkact", "r_shift", "signals", "signal_master", "ingest_manifest"]
+TABLES = ["r_cnvact", "r_trkact", "r_pdi","r_shift", "signals", "signal_master", "ingest_manifest"]
 
 
 def oracle_names() -> list[str]:
