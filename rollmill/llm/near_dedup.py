@@ -15,6 +15,9 @@ least ``SIMILARITY``. Case and what stands between words don't count.
   that shares most buckets with others, such as the original of many edited copies; finer
   buckets, made of two bands each, give the texts that are far from the hub hubs of
   their own. So the comparisons grow with the number of texts, not of pairs.
+* Texts of a large bucket that the hubs leave in different groups, such as letters on one
+  template, are then all compared with each other, in blocks of bounded size. Only texts
+  known to be in one group are spared, so every pair that shares a bucket is decided.
 * Each comparison counts the exact overlap of the two multisets. Links that hold are
   joined to groups, so a group may hold texts linked only through others.
 
@@ -45,6 +48,10 @@ REGISTERS = BANDS * ROWS
 SMALL_BUCKET = 6
 #: Texts compared with one copy of a hub in a task.
 HUB_PART = 200
+#: Texts in a block of a large bucket, and the words for which a text counts as one more.
+BLOCK, BLOCK_WORDS = 500, 2000
+#: Shingles counted at a time when all texts of two blocks are compared.
+COUNTED = 4096
 STEP = U(0x9E3779B97F4A7C15)
 
 
@@ -115,6 +122,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "node": pa.array(classes, pa.binary()),
+                "words": pa.array([len(w) for w in words], pa.int64()),
                 "bands": pa.array(keys, pa.list_(pa.int64())),
             }
         )
@@ -127,15 +135,19 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text")
     )
-    schema = "row long, doc_id long, text_hash long, node binary, bands array<long>"
+    schema = "row long, doc_id long, text_hash long, node binary, words long, bands array<long>"
     return write_working_table(rows.mapInArrow(_sketch, schema), "near-dedup-sketches")
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``hub``, ``node`` of similar signatures, from ``nodes`` (``node``, ``bands``)."""
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``bucket``, ``node``, ``words`` and the ``size`` of every bucket with several of the ``nodes``."""
+    buckets = nodes.select("node", "words", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = write_working_table(buckets.join(sizes, "bucket"), "near-dedup-buckets")
+    return write_working_table(buckets.join(sizes, "bucket"), "near-dedup-buckets")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``hub``, ``node`` of similar signatures, from the ``shared`` buckets."""
     degrees = shared.groupBy("node").agg(
         F.sum("size").alias("degree"),
         F.sort_array(F.collect_set(F.when(F.col("size") > SMALL_BUCKET, F.col("bucket")))).alias("large"),
@@ -189,6 +201,91 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sorted_rows.mapInArrow(_overlaps, "a binary, b binary")
 
 
+def _occurrences(text: str) -> np.ndarray:
+    """One hash for each shingle and each time it occurs, so that multisets compare as sets."""
+    shingles = np.sort(shingle_hashes(word_hashes(text)))
+    earlier = np.arange(len(shingles)) - np.searchsorted(shingles, shingles)
+    return mix(shingles + earlier.astype(U) * STEP)
+
+
+def _common(bags: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each of the ``left`` bags shares with each of the ``right`` ones."""
+    owner = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
+    _, code, times = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    several = times[code] > 1
+    code, owner = (np.cumsum(times > 1) - 1)[code[several]], owner[several]
+    order = np.argsort(code)
+    code, owner = code[order], owner[order]
+    common = np.zeros((len(left), len(right)))
+    for low in range(0, int((times > 1).sum()), COUNTED):
+        a, b = np.searchsorted(code, [low, low + COUNTED])
+        present = np.zeros((len(bags), min(COUNTED, code[-1] + 1 - low)), np.float32)
+        present[owner[a:b], code[a:b] - low] = 1
+        common += present[left] @ present[right].T
+    return common
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links that join the groups of similar texts in one block or across two; see ``crowd_links``."""
+    nodes, second = block["node"].to_pylist(), np.array(block["second"].to_pylist())
+    bags = [_occurrences(text.as_py()) for text in block["text"]]
+    group = np.unique(np.array([c.hex() for c in block["component"].to_pylist()]), return_inverse=True)[1]
+    left, right = np.flatnonzero(~second), np.flatnonzero(second)
+    right = right if len(right) else left
+    sizes = np.array([len(bag) for bag in bags])
+    common = _common(bags, left, right)
+    similar = common >= SIMILARITY * (sizes[left][:, None] + sizes[right] - common)
+    links = []
+    for i in np.flatnonzero(similar.any(axis=1)):
+        a = left[i]
+        while len(apart := right[similar[i] & (group[right] != group[a])]):
+            links.append((nodes[a], nodes[apart[0]]))
+            group[group == group[apart[0]]] = group[a]
+    return pa.table({end: pa.array([link[k] for link in links], pa.binary()) for k, end in enumerate("ab")})
+
+
+def crowd_links(shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between similar texts of large buckets that are in different ``components``.
+
+    A component that fills a block has blocks of its own, which aren't compared with each
+    other. All other blocks of a bucket are, two at a time.
+    """
+    members = shared.filter(F.col("size") > SMALL_BUCKET).join(components, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"), (1 + F.col("words") / BLOCK_WORDS).alias("weight")
+    )
+    mixed = members.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("content")
+    ).filter("least != most")
+    # Buckets with the same texts are compared once.
+    mixed = mixed.groupBy("n", "content").agg(F.min("bucket").alias("bucket")).select("bucket")
+    weights = members.join(mixed, "bucket").groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    fills = F.col("weight") > BLOCK
+    others = weights.groupBy("bucket").agg(F.coalesce(F.sum(F.when(~fills, F.col("weight"))), F.lit(0.0)).alias("others"))
+    parts = weights.join(others, "bucket").select(
+        "bucket",
+        "component",
+        F.when(fills, F.col("component")).otherwise(F.lit(b"")).alias("of"),
+        F.ceil(F.when(fills, F.col("weight")).otherwise(F.col("others")) / BLOCK).alias("parts"),
+    )
+    dealt_by = F.when(F.col("of") == F.lit(b""), F.xxhash64("component")).otherwise(F.xxhash64("node"))
+    dealt = write_working_table(
+        members.drop("weight").join(parts, ["bucket", "component"]).select(
+            "bucket", "node", "component", F.struct("of", F.pmod(dealt_by, "parts").alias("part")).alias("block")
+        ),
+        "near-dedup-blocks",
+    )
+    blocks = dealt.select("bucket", "block").distinct()
+    meeting = (
+        blocks.withColumnRenamed("block", "one")
+        .join(blocks.withColumnRenamed("block", "other"), "bucket")
+        .filter("one <= other AND (one.of != other.of OR one.of = X'')")
+    )
+    firsts = dealt.withColumnRenamed("block", "one").join(meeting, ["bucket", "one"]).withColumn("second", F.lit(False))
+    seconds = dealt.withColumnRenamed("block", "other").join(meeting.filter("one != other"), ["bucket", "other"]).withColumn("second", F.lit(True))
+    rows = firsts.unionByName(seconds).join(texts, "node")
+    return rows.groupBy("bucket", "one", "other").applyInArrow(_block_links, "a binary, b binary")
+
+
 def _text_key(text_hash: Column) -> Column:
     return F.xxhash64("doc_id", text_hash)
 
@@ -200,21 +297,26 @@ def group_documents(documents: DataFrame) -> DataFrame:
     """
     sketches = sketch_documents(documents)
     nodes = sketches.filter("bands IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct(_text_key(F.col("text_hash")).alias("key"), "text_hash", "bands")).alias("one")
+        F.min(F.struct(_text_key(F.col("text_hash")).alias("key"), "text_hash", "words", "bands")).alias("one")
     ).select("node", "one.*")
-    pairs = write_working_table(candidate_pairs(nodes), "near-dedup-pairs")
+    shared = shared_buckets(nodes)
+    pairs = write_working_table(candidate_pairs(shared), "near-dedup-pairs")
     compared = pairs.select("node").union(pairs.select("hub")).distinct()
     text = text_or_empty()
     texts = write_working_table(
         documents.select(_text_key(F.xxhash64(text)).alias("key"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-        .join(nodes.drop("bands").join(compared, "node"), ["key", "text_hash"])
+        .join(nodes.drop("words", "bands").join(compared, "node"), ["key", "text_hash"])
         .select("node", "text")
         # Repeated rows bring a text again.
         .dropDuplicates(["node"]),
         "near-dedup-texts",
     )
     components = connected_components(verify(pairs, texts))
-    grouped = sketches.drop("bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    further = write_working_table(crowd_links(shared, components, texts), "near-dedup-links")
+    if not further.isEmpty():
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(further))
+    grouped = sketches.drop("words", "bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = grouped.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("group_size")
     )

@@ -127,6 +127,30 @@ def test_near_copies_share_a_group(docs, empty):
     assert near_dedup.drop_near_duplicates(empty).count() == 0
 
 
+def test_pairs_are_found_among_many_texts_on_one_template(spark, monkeypatch):
+    rng, template = np.random.default_rng(9), prose(50, 254).split()
+    # Letters with 12 slots and 6 choices for each. Those that differ in 6 slots or more are under 0.8.
+    fillings = rng.integers(0, 6, (1, 12))
+    while len(fillings) < 400:
+        filling = rng.integers(0, 6, 12)
+        if ((fillings != filling).sum(axis=1) >= 7).all():
+            fillings = np.vstack([fillings, filling])
+    # Each of the last ones differs from one of the first in two slots.
+    twins = fillings[:200].copy()
+    twins[:, :2] = (twins[:, :2] + 1) % 6
+    fillings = np.vstack([fillings, twins])
+    letters = [[f"slot{at}x{f[at // 20]}" if at % 20 == 10 and at < 240 else w for at, w in enumerate(template)] for f in fillings]
+    table = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(letters)], "doc_id long, text string")
+    # A slot changes 5 of 250 shingles, so up to 5 slots leave 0.8 or more.
+    want = np.arange(len(fillings))
+    for b, filling in enumerate(fillings):
+        for a in np.flatnonzero((fillings[:b] != filling).sum(axis=1) <= 5):
+            want[(want == want[a]) | (want == want[b])] = min(want[a], want[b])
+    assert len(set(want)) > 100
+    monkeypatch.setattr(near_dedup, "BLOCK", 150)
+    assert {r.doc_id: r.group_id for r in near_dedup.group_documents(table).collect()} == dict(enumerate(want.tolist()))
+
+
 def test_signatures_estimate_weighted_similarity_without_bias():
     rng = np.random.default_rng(5)
     counts = rng.integers(1, 6, 200)
