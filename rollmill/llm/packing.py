@@ -5,7 +5,9 @@ the longest sequence are cut into pieces of that length; the rest of a text is a
 
 Pieces go into sequences by best fit, longest first: into the open sequence whose free
 space they fill best. Where none has room, a sequence of that permitted length is opened
-which costs least for each byte that the remaining pieces would fill in it. At the end,
+which costs least for each byte that the remaining pieces would fill in it. Pieces that
+fill one sequence aren't counted on for the next, and when they run out, the length is
+chosen anew. At the end,
 each sequence shrinks to the shortest permitted length that holds its contents.
 
 Pieces of one length are alike, so the plan needs only how many there are of each (in
@@ -19,7 +21,7 @@ text is in exactly one sequence. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,12 +38,15 @@ LENGTH_STEP = 16
 RANK_PARTS = 1024
 
 
-def _filled(space: int, lengths: list[int]) -> int:
-    """How much of ``space`` a greedy choice among the ``lengths`` (ascending) would fill."""
-    left = space
-    while left and (at := bisect_left(lengths, left + 1)):
-        left -= lengths[at - 1] * (left // lengths[at - 1])
-    return space - left
+def _contents(space: int, lengths: list[int], free: dict[int, int]) -> dict[int, int]:
+    """How many pieces of each of the ``lengths`` (ascending) a greedy choice among the ``free`` ones puts into ``space``."""
+    contents, at = {}, len(lengths)
+    while at := bisect_right(lengths, space, 0, at):
+        at -= 1
+        length = lengths[at]
+        contents[length] = min(space // length, free[length])
+        space -= length * contents[length]
+    return contents
 
 
 def plan_packing(counts: dict[int, int], costs: dict[int, float]) -> np.ndarray:
@@ -58,15 +63,22 @@ def plan_packing(counts: dict[int, int], costs: dict[int, float]) -> np.ndarray:
             insort(spaces, space)
         runs[space].append((first, count))
 
-    lengths = sorted(counts)
-    for length in reversed(lengths):
+    #: Pieces that no open sequence counts on, and their lengths in order.
+    free, lengths = dict(counts), sorted(counts)
+    for length in sorted(counts, reverse=True):
         rank, left = 0, counts[length]
         while left:
             at = bisect_left(spaces, length)
             if at == len(spaces):
-                fitting = [size for size in costs if size >= length]
-                size = min(fitting, key=lambda s: (costs[s] / (length + _filled(s - length, lengths)), s))
-                needed = -(-left // (size // length))
+                free[length] = left
+                shorter = lengths[: bisect_left(lengths, length)]
+                fillings = {size: _contents(size, [*shorter, length], free) for size in costs if size >= length}
+                size = min(fillings, key=lambda s: (costs[s] / sum(n * k for n, k in fillings[s].items()), s))
+                # As many sequences as can be filled alike.
+                needed = min(free[n] // k for n, k in fillings[size].items())
+                for n, k in fillings[size].items():
+                    free[n] -= k * needed
+                lengths = [n for n in shorter if free[n]]
                 add(size, opened, needed)
                 opened += needed
                 continue
@@ -81,7 +93,6 @@ def plan_packing(counts: dict[int, int], costs: dict[int, float]) -> np.ndarray:
                 add(space - length, first, taken)
             placed.append((length, rank, first))
             rank, left = rank + taken, left - taken
-        lengths.pop()
     return np.array(sorted(placed), np.int64).reshape(-1, 3)
 
 

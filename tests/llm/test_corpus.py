@@ -178,6 +178,19 @@ def test_packing_places_every_byte_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_a_few_short_pieces_do_not_decide_for_many_long_ones():
+    counts = {1104: 7000, **{length: 1 for length in range(16, 960, 16)}}
+    used = collections.Counter()
+    plan = packing.plan_packing(counts, packing.COSTS)
+    ends = [*plan[1:].tolist(), [0, 0, 0]]
+    for (length, rank, first), (following, end, _) in zip(plan.tolist(), ends):
+        for k in range((end if following == length else counts[length]) - rank):
+            used[first + k] += length
+    assert sum(used.values()) == sum(n * k for n, k in counts.items())
+    space = sum(min(size for size in packing.COSTS if size >= u) for u in used.values())
+    assert sum(used.values()) > 0.93 * space
+
+
 def test_chunks_follow_their_content():
     data, more = prose(8, 3000).encode(), b"an insertion "
     chunks = lambda d: {d[a:b] for a, b in zip([0, *passage_dedup.cut(d)], passage_dedup.cut(d))}
