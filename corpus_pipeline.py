@@ -1,7 +1,7 @@
 """From raw documents to training sequences.
 
 Five stages, each over all that the one before kept: toxic documents go, lines that many
-documents share go, one document of each group of near-duplicates stays, secrets are
+different texts share go, one document of each group of near-duplicates stays, secrets are
 masked, and the texts are packed into sequences. ``run(spark, folder)`` applies them to
 the ``documents`` table in a folder that also holds ``labels``.
 """
@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_common_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    return _like(documents, line_dedup.drop_common_lines(documents))
+    return _like(documents, line_dedup.drop_common_lines(documents, distinct_texts=True))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ counted, and a line whose key is long enough and found in enough documents is
 dropped from every document. The other lines stay unchanged, joined in their order.
 
 A null or empty text is one empty line. Each row of the table counts as a document,
-also when rows repeat. An empty table gives an empty result. Further columns pass
+also when rows repeat; with ``distinct_texts``, texts with the same lines count as one,
+so the lines of a text don't go only because the text has copies. An empty table gives an empty result. Further columns pass
 through unchanged; columns called ``n_lines`` and ``n_dropped`` are replaced.
 """
 
@@ -44,13 +45,17 @@ def _row_key() -> list[Column]:
 
 
 def drop_common_lines(
-    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS, distinct_texts: bool = False
 ) -> DataFrame:
     """``documents`` without their common lines, with ``n_lines`` before and ``n_dropped``."""
     keyed = documents.select(*_row_key(), _line_keys(min_chars).alias("keys"))
+    counted = keyed
+    if distinct_texts:
+        same_lines = [F.xxhash64("keys").alias("lines_a"), F.xxhash64(F.lit("lines"), "keys").alias("lines_b")]
+        counted = keyed.groupBy(*same_lines).agg(F.first("keys").alias("keys"))
     # The outer forms spare a filter that would compute the keys a second time.
     common = (
-        keyed.select(F.explode_outer(F.array_distinct("keys")).alias("key"))
+        counted.select(F.explode_outer(F.array_distinct("keys")).alias("key"))
         .filter("key IS NOT NULL")
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("documents"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollmill.llm import (
     bpe,
     exact_dedup,
@@ -98,6 +99,13 @@ def test_line_dedup_matches_plain_counting(docs, empty):
     assert line_dedup.drop_common_lines(empty).count() == 0
 
 
+def test_copies_of_a_text_keep_their_lines(spark):
+    lines = "one of a kind\nso is this"
+    rows = [(k, lines) for k in range(12)] + [(20 + k, f"terms apply\n{prose(k, 9)}") for k in range(12)]
+    stage = corpus_pipeline.drop_common_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in stage.collect()} == {k: t.removeprefix("terms apply\n") for k, t in rows}
+
+
 def test_secrets_are_found_and_weak_parts_need_a_partner(spark, empty):
     # Credentials made up for this test.
     rows = [
