@@ -2,11 +2,12 @@
 
 A gear hash rolls over the UTF-8 bytes of each text: every byte shifts the hash and adds a
 fixed random number for its value, so the hash depends on the last 32 bytes only. A chunk
-ends where the hash has ``CUT_BITS`` zero bits on top, hence at the same places in a
-passage wherever it stands; an insertion moves the cuts near it and no others. Chunks
+ends where the hash is the least of all within ``RADIUS`` bytes, hence at the same places in
+a passage wherever it stands; an insertion moves the cuts near it and no others. Chunks
 are compared by a 128-bit digest. The copy in the smallest ``doc_id``, and there the first,
-stays; the other copies are repeated. Repeated chunks count only in runs of ``MIN_RUN``
-bytes or more, so short phrases stay in place.
+stays; the other copies are repeated. Each match is extended byte by byte to both sides,
+as the ends of a passage share their chunks with what stands around it. Only passages of
+``MIN_RUN`` bytes or more count, so short phrases stay in place.
 
 Null and empty texts have no chunks and lose nothing. Rows that repeat an id and text
 repeat each other. An empty table gives an empty result. Extra columns pass through
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 from rollmill.llm.tables import read_table, small_batches, text_or_empty, write_working_table
 
-#: Bytes of the shortest and longest chunk, and the bits that make a cut rare.
-SHORTEST, LONGEST, CUT_BITS = 32, 512, 5
-#: Bytes of a run of repeated chunks that is removed.
+#: Bytes to both sides of a cut without another, and bytes of the longest chunk.
+RADIUS, LONGEST = 24, 512
+#: Bytes of the shortest repeated passage that is removed.
 MIN_RUN = 128
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 
@@ -45,17 +46,23 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def cut(data: bytes) -> list[int]:
     """The ends of the chunks of ``data``."""
-    candidates = np.flatnonzero(gear_hashes(np.frombuffer(data, np.uint8)) >> np.uint32(32 - CUT_BITS) == 0) + 1
+    hashes = gear_hashes(np.frombuffer(data, np.uint8))
+    around = np.pad(hashes, RADIUS, constant_values=np.uint32(0xFFFFFFFF))
+    least, width = around, 1  # of the ``width`` hashes from each place on
+    while width < RADIUS:
+        step = min(width, RADIUS - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    # Of equal hashes the first counts, so a long row of one character isn't cut everywhere.
+    cuts = np.flatnonzero((hashes < least[: len(data)]) & (hashes <= least[RADIUS + 1 :][: len(data)])) + 1
     ends, last = [], 0
-    for end in [*candidates.tolist(), len(data)]:
+    for end in [*cuts.tolist(), len(data)]:
         while end - last > LONGEST:
             last += LONGEST
             ends.append(last)
-        if end - last >= SHORTEST:
+        if end > last:
             last = end
             ends.append(last)
-    if last < len(data):
-        ends.append(len(data))
     return ends
 
 
@@ -78,6 +85,58 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _equal_bytes(a: bytes, b: bytes, order: str) -> int:
+    """How many bytes are equal from the start on (``big``) or up to the end (``little``)."""
+    n = min(len(a), len(b))
+    a, b = (a[:n], b[:n]) if order == "big" else (a[len(a) - n :], b[len(b) - n :])
+    return n - ((int.from_bytes(a, order) ^ int.from_bytes(b, order)).bit_length() + 7) // 8
+
+
+def extended(matches: DataFrame, chunked: DataFrame, documents: DataFrame) -> DataFrame:
+    """``row``, ``start`` and ``end`` of the ``matches``, as far as the bytes around them match too.
+
+    A match stands ``shift`` bytes further on in its row than in ``first_row``. Chunks agree
+    again soon after the ends of a passage, so ``LONGEST`` bytes to each side are compared.
+    """
+    own = matches.select("row", "start", "end")
+    source = [F.col("first_row").alias("row"), *((F.col(c) - F.col("shift")).alias(c) for c in ("start", "end"))]
+    key = [F.xxhash64("doc_id", "text_hash").alias("key"), "text_hash"]
+    places = own.unionByName(matches.select(*source)).distinct().join(chunked.select("row", *key), "row")
+    wanted = places.groupBy("key", "text_hash").agg(F.collect_list(F.struct("row", "start", "end")).alias("places"))
+    text = text_or_empty()
+    texts = documents.select(F.xxhash64("doc_id", F.xxhash64(text)).alias("key"), F.xxhash64(text).alias("text_hash"), F.encode(text, "UTF-8").alias("data"))
+    start, end = F.col("place.start"), F.col("place.end")
+    around = write_working_table(
+        texts.join(wanted, ["key", "text_hash"])
+        .select("data", F.explode("places").alias("place"))
+        .select(
+            "place.*",
+            F.substring("data", F.greatest(start - LONGEST, F.lit(0)) + 1, F.least(start, F.lit(LONGEST))).alias("before"),
+            F.substring("data", end + 1, F.lit(LONGEST)).alias("after"),
+        )
+        # Repeated rows bring their places again.
+        .dropDuplicates(["row", "start", "end"]),
+        "passage-surroundings",
+    )
+
+    @F.pandas_udf("before int, after int")
+    def equal(before: pd.Series, first_before: pd.Series, after: pd.Series, first_after: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "before": [_equal_bytes(a, b, "little") for a, b in zip(before, first_before)],
+                "after": [_equal_bytes(a, b, "big") for a, b in zip(after, first_after)],
+            }
+        )
+
+    first = around.select(*(F.col(c).alias(f"first_{c}") for c in around.columns))
+    pairs = matches.join(around, ["row", "start", "end"]).withColumn("first_start", F.col("start") - F.col("shift")).withColumn("first_end", F.col("end") - F.col("shift"))
+    return (
+        pairs.join(first, ["first_row", "first_start", "first_end"])
+        .select("row", "start", "end", equal("before", "first_before", "after", "first_after").alias("more"))
+        .select("row", (F.col("start") - F.col("more.before")).alias("start"), (F.col("end") + F.col("more.after")).alias("end"))
+    )
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``n_bytes`` and the ``passages`` to remove.
 
@@ -96,13 +155,28 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         F.get("bounds", F.col("at") + 1).alias("end"),
     )
     first = chunks.groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    repeated = chunks.join(first.drop("copies"), "digest").filter("place != first").select("place.row", "place.start", "end")
+    repeated = chunks.join(first.drop("copies"), "digest").filter("place != first").select(
+        "place.row", "place.start", "end", F.col("first.row").alias("first_row"), (F.col("place.start") - F.col("first.start")).alias("shift")
+    )
 
     in_order = Window.partitionBy("row").orderBy("start")
-    starts_run = F.coalesce(F.lag("end").over(in_order) != F.col("start"), F.lit(True))
-    runs = (
+    here, before = (F.struct(at, "first_row", "shift") for at in ("start", "end"))
+    starts_run = F.coalesce(F.lag(before).over(in_order) != here, F.lit(True))
+    matches = write_working_table(
         repeated.withColumn("new", starts_run.cast("int"))
         .withColumn("run", F.sum("new").over(in_order))
+        .groupBy("row", "run", "first_row", "shift")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run"),
+        "passage-matches",
+    )
+    # Matches that overlap or touch are one passage.
+    by_start = Window.partitionBy("row").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        extended(matches, chunked, documents)
+        .withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("new").over(by_start))
         .groupBy("row", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .filter(F.col("end") - F.col("start") >= MIN_RUN)

@@ -215,6 +215,20 @@ def test_repeated_passages_go_and_the_rest_stays(docs, empty):
     assert passage_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_shared_passages_of_fifty_words_are_found_whole(spark):
+    passages = [prose(1000 + k, 50 + k % 11) for k in range(300)]
+    rows = [(k, f"{prose(2000 + k, 30 + k % 7)} {p} {prose(3000 + k, 40)}") for k, p in enumerate(passages)]
+    rows += [(1000 + k, f"{prose(4000 + k, 35 + k % 5)} {p} {prose(5000 + k, 30)}") for k, p in enumerate(passages)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: r.passages for r in found}
+    whole = 0
+    for k, p in enumerate(passages):
+        start = rows[300 + k][1].index(p)
+        assert not spans[k]
+        whole += any(s.start <= start and s.end >= start + len(p) for s in spans[1000 + k])
+    assert whole >= 0.98 * len(passages)
+
+
 def test_substring_dedup_matches_brute_force(docs, empty):
     seen: dict[bytes, int] = {}
     want = collections.Counter()
