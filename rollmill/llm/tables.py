@@ -29,6 +29,26 @@ def write_working_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class SteppedTable:
+    """A working table that each step of a computation writes anew.
+
+    The files of the step before are deleted once the new ones are complete, so the disk
+    holds two steps at most.
+    """
+
+    def __init__(self, name: str):
+        self.name, self.path = name, ""
+
+    def write(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self.path
+        self.path = new_work_dir(spark, self.name)
+        df.write.parquet(self.path)
+        if before:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(self.path)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Bound the Arrow batches that the Python parts of an operator receive."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
