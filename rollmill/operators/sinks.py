@@ -113,6 +113,38 @@ def materialize(df: DataFrame, work_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Partitions below this many bytes on average get one file each.
+SMALL_PARTITION = 32 << 20
+
+
+def overwrite_partitions(df: DataFrame, table_path: str, partition_by: list[str]) -> None:
+    """Replace the partitions of which ``df``, read from files, has rows.
+
+    Rebalancing splits large partitions over tasks, but puts many small ones into one task,
+    which would create all their files by itself.
+    """
+    count = df.select(*partition_by).distinct().count()
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size < count * SMALL_PARTITION:
+        tasks = min(count, 2 * df.sparkSession.sparkContext.defaultParallelism)
+        df = df.repartition(tasks, *partition_by)
+    else:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(table_path)
+
+
+def stored_partitions(spark: SparkSession, table_path: str, updates: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The stored rows in the partitions that ``updates`` has rows in."""
+    touched = updates.select(*partition_by).distinct()
+    stored = read_table(spark, table_path, updates.schema)
+    # As literals, the touched partitions (a few hours or dates) prune the scan.
+    rows = touched.collect()
+    for column in partition_by:
+        stored = stored.where(F.col(column).isin(sorted({row[column] for row in rows if row[column] is not None})))
+    return stored.join(touched, partition_by, "left_semi") if len(partition_by) > 1 else stored
+
+
 def keyed_upsert(
     spark: SparkSession,
     table_path: str,
@@ -124,39 +156,27 @@ def keyed_upsert(
 ) -> DataFrame:
     """Insert new keys and replace all other columns of existing keys.
 
-    The update set is materialized once below ``work_dir`` and checked for
-    repeated keys. Only the partitions holding updated keys are rewritten;
+    The update set is written once below ``work_dir`` and checked for
+    repeated keys. Only the partitions holding updated keys are read and rewritten;
     stored rows of other keys in them are carried over unchanged, other
     partitions are not touched. Merged partitions are first staged below
     ``work_dir``, so the final overwrite never reads the table it writes; if
     the job dies during that overwrite, rerunning the same upsert restores
     the partitions. Replaying the same updates leaves the table unchanged.
+    The copies below ``work_dir`` are deleted once the table is complete.
     """
     schema = updates.schema
-    updates = materialize(updates, work_dir, "upsert-input")
+    copy = f"{work_dir}/upsert-{uuid.uuid4().hex[:12]}"
+    updates.write.parquet(f"{copy}/updates")
+    updates = spark.read.schema(schema).parquet(f"{copy}/updates")
     if check_unique:
         assert_unique_keys(updates, keys)
     if path_exists(spark, table_path):
-        current = read_table(spark, table_path, schema)
-        touched = updates.select(*partition_by).distinct()
-        # As literals, the touched partitions (a few dates) prune the scan.
-        for column in partition_by:
-            values = [row[0] for row in touched.select(column).distinct().collect()]
-            current = current.where(F.col(column).isin(values))
-        kept = current.join(touched, partition_by, "left_semi").join(
-            updates.select(*keys), keys, "left_anti"
-        )
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    staged = f"{work_dir}/staged-upsert-{uuid.uuid4().hex[:12]}"
-    # Rebalancing gives small partitions one file and splits large ones over tasks.
-    merged.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staged)
-    (
-        read_table(spark, staged, schema)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(table_path)
-    )
+        current = stored_partitions(spark, table_path, updates, partition_by)
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        kept.unionByName(updates).write.parquet(f"{copy}/merged")
+        updates = spark.read.schema(schema).parquet(f"{copy}/merged")
+    overwrite_partitions(updates, table_path, partition_by)
+    fs, folder = _fs(spark, copy)
+    fs.delete(folder, True)
     return read_table(spark, table_path, schema)

@@ -1,8 +1,8 @@
 """The sensor jobs, each a function of ``(spark, input_dir)``.
 
-Rollup tables are Parquet folders partitioned by the UTC date of the bucket's
-minute and written with ``keyed_upsert``, which rewrites only the dates an
-update touches.
+The jobs replay whole histories, so their rollup tables are Parquet folders
+partitioned by the UTC date of the bucket's minute. ``keyed_upsert`` rewrites
+only the dates an update touches.
 """
 
 from __future__ import annotations
@@ -32,10 +32,9 @@ def _signals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def upsert_rollup(spark: SparkSession, table: str, updates: DataFrame, work_dir: str) -> DataFrame:
     """Upsert rollup rows by bucket; returns the stored table without its partition column."""
-    out = sinks.keyed_upsert(
-        spark, table, sig.with_rollup_partition(updates), sig.BUCKET, [sig.ROLLUP_PARTITION], work_dir
-    )
-    return out.drop(sig.ROLLUP_PARTITION)
+    partition = sig.HISTORY_PARTITION
+    updates = updates.withColumn(partition, F.to_date("event_time_minute"))
+    return sinks.keyed_upsert(spark, table, updates, sig.BUCKET, [partition], work_dir).drop(partition)
 
 
 def signal_rollup_statement(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:

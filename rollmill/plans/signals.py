@@ -22,7 +22,11 @@ from rollmill.operators.sequence import with_previous_time
 
 PAIR = ["device_id", "signal_id"]
 BUCKET = ["device_id", "signal_id", "event_time_minute"]
-ROLLUP_PARTITION = "event_date"
+# Storage partitions of rollup tables. One that is kept current every minute is stored by hour,
+# the number yyyyMMddHH, so that a run rewrites an hour or two; one that takes weeks of history
+# at a time is stored by date.
+ROLLUP_PARTITION = "event_hour"
+HISTORY_PARTITION = "event_date"
 # Ingestion runs every minute; the lookback refresh recomputes 15 minutes.
 INGEST_PERIOD_SECONDS = 60
 LOOKBACK_MINUTES = 15
@@ -101,8 +105,8 @@ def rollup_1min_extended(readings: DataFrame, updated_at: dt.datetime | F.Column
 
 
 def with_rollup_partition(rollup: DataFrame) -> DataFrame:
-    """Add the storage partition of a rollup row: the UTC date of its minute."""
-    return rollup.withColumn(ROLLUP_PARTITION, F.to_date("event_time_minute"))
+    """Add the storage partition of a rollup row: the UTC hour of its minute."""
+    return rollup.withColumn(ROLLUP_PARTITION, F.date_format("event_time_minute", "yyyyMMddHH").cast("long"))
 
 
 def touched_buckets(batch: DataFrame) -> DataFrame:

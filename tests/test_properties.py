@@ -195,7 +195,7 @@ def test_watermark_stream_equals_its_replay(spark, scratch):
     out = scratch + "/wm_out"
     q = so.start_watermark_rollup(spark, stream, scratch + "/wm_ck", out, scratch, trigger={"availableNow": True})
     q.awaitTermination()
-    streamed = [tuple(r) for r in spark.read.parquet(out).drop("event_date").collect()]
+    streamed = [tuple(r) for r in spark.read.parquet(out).drop("event_hour").collect()]
     replay = [tuple(r) for r in so.watermark_rollup_replay(df).collect()]
     norm = lambda rs: sorted((a, b, c, d, e, round(f, 9) if f is not None else None, g) for a, b, c, d, e, f, g in rs)
     assert norm(streamed) == norm(replay)
@@ -350,7 +350,7 @@ def test_watermark_rollup_restart_gives_the_same_result(spark, scratch):
     for f in folders[len(folders) // 2:]:
         os.rename(os.path.join(hidden, f), os.path.join(src, f))
     run(None)
-    streamed = [tuple(r) for r in spark.read.parquet(out).drop("event_date").collect()]
+    streamed = [tuple(r) for r in spark.read.parquet(out).drop("event_hour").collect()]
     replay = [tuple(r) for r in so.watermark_rollup_replay(df).collect()]
     norm = lambda rs: sorted((a, b, c, d, e, round(f, 9) if f is not None else None, g) for a, b, c, d, e, f, g in rs)
     assert norm(streamed) == norm(replay)
