@@ -228,3 +228,19 @@ def coil_reject_model(spark: SparkSession, input_dir: str) -> DataFrame:
 
     prepare(spark)
     return models.coil_reject_model(read_raw(spark, input_dir, "r_cnvact"), stg_tracking(read_raw(spark, input_dir, "r_trkact")))
+
+
+def signal_quality_gate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Checks of the rollup that the lookback refresh keeps, one row for each."""
+    from rollmill.plans.rollup_checks import rollup_report
+
+    rollup, readings = signal_lookback_refresh(spark, input_dir), _signals(spark, input_dir)
+    return rollup_report(rollup, readings, read_raw(spark, input_dir, "signal_master"), sig.hourly_rollup(readings))
+
+
+def ingest_run_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Files by outcome, rows, bytes, duration and lag of each ingestion run in the manifest."""
+    from rollmill.plans.manifest import run_metrics
+
+    prepare(spark)
+    return run_metrics(read_raw(spark, input_dir, "ingest_manifest"))
