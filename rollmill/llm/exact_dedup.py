@@ -59,6 +59,8 @@ def update_state(spark: SparkSession, path: str, state_dir: str) -> DataFrame:
     folder, _, name = path.rstrip("/").rpartition("/")
     stream = (
         spark.readStream.schema(spark.read.parquet(path).schema)
+        # By default, files a week older than the newest one seen would be skipped.
+        .option("maxFileAge", "36500d")
         # As a pattern, the path may name a single file as well as a folder.
         .parquet(f"{folder}/{{{name}}}")
     )

@@ -6,9 +6,10 @@ counted, and a line whose key is long enough and found in enough documents is
 dropped from every document. The other lines stay unchanged, joined in their order.
 
 A null or empty text is one empty line. Each row of the table counts as a document,
-also when rows repeat; with ``distinct_texts``, texts with the same lines count as one,
-so the lines of a text don't go only because the text has copies. An empty table gives an empty result. Further columns pass
-through unchanged; columns called ``n_lines`` and ``n_dropped`` are replaced.
+also when rows repeat, unless other documents to count in are given, such as one of each
+group of near copies: then the lines of a text don't go only because it has copies. An empty
+table gives an empty result. Further columns pass through unchanged; columns called
+``n_lines`` and ``n_dropped`` are replaced.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollmill.llm.tables import ascii_lower, read_table, text_or_empty
+from rollmill.llm.tables import ascii_lower, read_table, text_or_empty, write_working_table
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
@@ -45,14 +46,17 @@ def _row_key() -> list[Column]:
 
 
 def drop_common_lines(
-    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS, distinct_texts: bool = False
+    documents: DataFrame,
+    min_documents: int = MIN_DOCUMENTS,
+    min_chars: int = MIN_CHARS,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """``documents`` without their common lines, with ``n_lines`` before and ``n_dropped``."""
+    """``documents`` without their common lines, with ``n_lines`` before and ``n_dropped``.
+
+    Lines are common if found in ``min_documents`` of ``counted_in``, by default ``documents``.
+    """
     keyed = documents.select(*_row_key(), _line_keys(min_chars).alias("keys"))
-    counted = keyed
-    if distinct_texts:
-        same_lines = [F.xxhash64("keys").alias("lines_a"), F.xxhash64(F.lit("lines"), "keys").alias("lines_b")]
-        counted = keyed.groupBy(*same_lines).agg(F.first("keys").alias("keys"))
+    counted = keyed if counted_in is None else counted_in.select(_line_keys(min_chars).alias("keys"))
     # The outer forms spare a filter that would compute the keys a second time.
     common = (
         counted.select(F.explode_outer(F.array_distinct("keys")).alias("key"))
@@ -62,6 +66,8 @@ def drop_common_lines(
         .filter(F.col("documents") >= min_documents)
         .select("key")
     )
+    # Written before the join back to the lines: Spark can then split a line that very many documents have.
+    common = write_working_table(common, "common-lines")
     dropped = (
         keyed.select("row_a", "row_b", F.posexplode_outer("keys").alias("at", "key"))
         .filter("key IS NOT NULL")

@@ -12,7 +12,7 @@ All strings of ``LENGTH`` bytes are judged, but few need to be written down:
 * Of equal blocks with a common marker, the first is kept and the others are covered whole.
 * Different blocks with a common marker, as at the ends of a repeated passage, are brought
   together, and their strings are compared byte by byte in the order of their places. Where
-  many blocks meet, their strings are dealt over several parts by a checksum.
+  many blocks meet, each string goes to one of several parts by its checksum.
 
 Null and empty texts lose nothing. Rows that repeat both id and text are the same document
 and don't repeat each other. An empty table gives an empty result. ``drop_repeated_strings``
@@ -22,7 +22,6 @@ passes extra columns through unchanged.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,17 +96,18 @@ def blocks(documents: DataFrame) -> DataFrame:
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of strings that occurred before in blocks of the same marker and part."""
-    group, seen = None, set()
+    """The runs of strings that occurred before in pieces of the same marker and part."""
+    group, seen, before = None, set(), None
     for batch in batches:
         found: list[tuple] = []
-        for marker, part, parts, doc_id, copy, start, data in zip(*(c.to_pylist() for c in batch.columns)):
+        for marker, part, doc_id, copy, start, data in zip(*(c.to_pylist() for c in batch.columns)):
             if (marker, part) != group:
-                group, seen = (marker, part), set()
+                group, seen, before = (marker, part), set(), None
+            if (doc_id, copy, start) == before:
+                continue  # the same piece again, from a repeated row
+            before = doc_id, copy, start
             for at in range(len(data) - LENGTH + 1):
                 string = data[at : at + LENGTH]
-                if parts > 1 and zlib.crc32(string) % parts != part:
-                    continue
                 if string not in seen:
                     seen.add(string)
                 elif found and found[-1][:2] == (doc_id, copy) and found[-1][2] <= start + at <= found[-1][3]:
@@ -123,12 +123,15 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     """Per document (``doc_id``, ``copy``) that loses bytes, the ``spans`` it loses; they may overlap."""
     found = blocks(documents)
     shared = found.groupBy("marker").agg(F.count(F.lit(1)).alias("n"), F.max("recurs").alias("any")).filter("n > 1 OR any")
-    candidates = write_working_table(found.join(shared.select("marker"), "marker"), "repeated-blocks")
+    # Groups are written before a join back to their rows: Spark can then split a group with very many.
+    shared = write_working_table(shared.select("marker"), "repeated-markers")
+    candidates = write_working_table(found.join(shared, "marker"), "repeated-blocks")
 
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *PLACE)
     firsts = candidates.groupBy("marker", "digest").agg(
         F.min(F.struct(place.alias("place"), "strings")).alias("first"), F.max("recurs").alias("recurs")
     )
+    firsts = write_working_table(firsts, "repeated-firsts")
     covered = (
         candidates.join(firsts.select("marker", "digest", "first.place"), ["marker", "digest"])
         .filter(place != F.col("place"))
@@ -140,18 +143,26 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     texts = documents.select(*_identity())
     wanted = wanted.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("marker", "parts", "start", "strings")).alias("blocks"))
     same = [F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")), F.col("t.copy") == F.col("w.copy")]
+    # A marker with many blocks has its strings dealt out one by one.
+    whole = F.array(F.struct("start", "data"))
+    one_by_one = F.transform(
+        F.sequence(F.lit(0), F.col("strings") - 1),
+        lambda at: F.struct((F.col("start") + at).alias("start"), F.substring("data", at + 1, F.lit(LENGTH)).alias("data")),
+    )
     cut_out = (
         texts.alias("t")
         .join(wanted.alias("w"), same)
         .select("t.doc_id", "t.copy", F.encode("t.text", "UTF-8").alias("data"), F.explode("w.blocks").alias("block"))
         .select(
-            "block.marker",
-            F.explode(F.sequence(F.lit(0), F.col("block.parts") - 1)).alias("part"),
-            "block.parts",
+            "block.*", "doc_id", "copy", F.substring("data", F.col("block.start") + 1, F.col("block.strings") + LENGTH - 1).alias("data")
+        )
+        .select("marker", "parts", "doc_id", "copy", F.explode(F.when(F.col("parts") == 1, whole).otherwise(one_by_one)).alias("piece"))
+        .select(
+            "marker",
+            F.when(F.col("parts") > 1, F.crc32("piece.data") % F.col("parts")).otherwise(0).cast("int").alias("part"),
             "doc_id",
             "copy",
-            "block.start",
-            F.substring("data", F.col("block.start") + 1, F.col("block.strings") + LENGTH - 1).alias("data"),
+            "piece.*",
         )
         .repartition("marker", "part")
         .sortWithinPartitions("marker", "part", F.col("doc_id").asc_nulls_last(), "copy", "start")

@@ -11,7 +11,9 @@ the query's by more than the bound's distance. The search widens to the rings th
 compares each with the queries that reach it and keeps the best k of every ring.
 
 Vectors that are null or have null or non-finite components take no part; shorter
-vectors count as ending in zeros. Rows with a query's own id are not its results. Ties go
+vectors count as ending in zeros. Rows with a query's own id are not its results. An id
+whose row is repeated is searched once, with its smallest vector; a repeated match is listed
+as often as it occurs. Ties go
 to the smaller id. Scores are exact below 2**53. An empty table gives an empty result.
 """
 
@@ -84,7 +86,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
     )
     square = F.aggregate("vector", F.lit(0.0), lambda total, c: total + c * c)
     size, longest = usable.agg(F.max(F.size("vector")), F.max(square)).first()
-    size, longest = size or 0, longest or 0.0
+    size, longest = size or 1, longest or 0.0
 
     def matrix(rows: pd.Series) -> np.ndarray:
         out = np.zeros((len(rows), size))
@@ -157,10 +159,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
     queries = rings.select("ids", "members", "queries", "bounds").mapInPandas(
         reach, "query_id long, bound double, vector binary, from array<double>, to array<double>"
     )
+    # A repeated row may have found several bounds, all of them valid.
+    one = F.min(F.struct("vector", "bound", "from", "to")).alias("one")
+    queries = write_working_table(queries.groupBy("query_id").agg(one).select("query_id", "one.*"), "vector-queries")
     spans = queries.select("query_id", "bound", "vector", F.posexplode(F.arrays_zip("from", "to")).alias("pivot", "span"))
     distances = rings.select("ring", "pivot", "nearest", "farthest")
     visits = spans.join(distances, "pivot").filter("nearest <= span.to AND farthest >= span.from")
-    visits = visits.select("ring", F.pmod(F.xxhash64("query_id"), F.lit(8)).alias("part"), "query_id", "bound", "vector")
+    # A ring that many queries visit is compared in several parts, so that each holds about QUERY_PART.
+    shares = visits.groupBy("ring").agg(F.ceil(F.count(F.lit(1)) / QUERY_PART).alias("parts"))
+    shares = write_working_table(shares, "vector-visits")
+    part = F.pmod(F.xxhash64("query_id"), F.col("parts")).alias("part")
+    visits = visits.join(shares, "ring").select("ring", part, "query_id", "bound", "vector")
 
     def compare(key, rings_: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -176,8 +185,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns))).astype("int64")
 
-    parts = rings.select("ring", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(7).cast("long"))).alias("part"), "ids", "members")
-    matches = parts.groupBy("ring", "part").cogroup(visits.groupBy("ring", "part")).applyInPandas(
+    parts = rings.join(shares, "ring").select(
+        F.col("ring").alias("at_ring"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("at_part"),
+        "ids",
+        "members",
+    )
+    matches = parts.groupBy("at_ring", "at_part").cogroup(visits.groupBy("ring", "part")).applyInPandas(
         compare, "query_id long, vec_id long, score long"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

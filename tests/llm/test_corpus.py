@@ -77,9 +77,16 @@ def test_exact_dedup_keeps_one_row_per_text_and_remembers_earlier_runs(spark, do
     )
     assert collections.Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in rows) == want
     assert sum(r.kept for r in rows) == len(groups)
+    earlier = os.listdir(f"{folder}/documents")
     spark.createDataFrame([(99, prose(1, 200), "x", 7, None)], SCHEMA).write.mode("append").parquet(f"{folder}/documents")
-    again = exact_dedup.deduplicate(spark, f"{folder}/documents", state).filter("doc_id = 20").first()
-    assert (again.keep_id, again.group_size) == (99, 4)
+    # A file may arrive long after it was written.
+    for name in os.listdir(f"{folder}/documents"):
+        if name not in earlier and not name.startswith((".", "_")):
+            os.utime(f"{folder}/documents/{name}", (1e9, 1e9))
+    again = exact_dedup.deduplicate(spark, f"{folder}/documents", state)
+    assert again.count() == len(texts()) + 1
+    row = again.filter("doc_id = 20").first()
+    assert (row.keep_id, row.group_size) == (99, 4)
     empty.write.parquet(f"{folder}/none")
     assert exact_dedup.deduplicate(spark, f"{folder}/none").count() == 0
 
@@ -102,6 +109,8 @@ def test_line_dedup_matches_plain_counting(docs, empty):
 def test_copies_of_a_text_keep_their_lines(spark):
     lines = "one of a kind\nso is this"
     rows = [(k, lines) for k in range(12)] + [(20 + k, f"terms apply\n{prose(k, 9)}") for k in range(12)]
+    family = "\n".join(prose(70 + k, 20) for k in range(12))
+    rows += [(50 + k, f"{family}\n{prose(90 + k, 4)}") for k in range(12)]
     stage = corpus_pipeline.drop_common_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert {r.doc_id: r.text for r in stage.collect()} == {k: t.removeprefix("terms apply\n") for k, t in rows}
 
@@ -245,6 +254,34 @@ def test_substring_dedup_matches_brute_force(docs, empty):
     assert substring_dedup.drop_repeated_strings(empty).count() == 0
 
 
+def test_repeated_rows_do_not_repeat_each_other(spark):
+    text, other = prose(60, 90), f"{prose(61, 30)} {prose(60, 90)} {prose(62, 30)}"
+    table = spark.createDataFrame([(1, text), (1, text), (2, other), (2, other)], "doc_id long, text string")
+    rows = substring_dedup.drop_repeated_strings(table).collect()
+    left = collections.Counter((r.doc_id, bytes(r.kept_bytes)) for r in rows)
+    assert left[1, text.encode()] == 2
+    assert sorted(left.values()) == [2, 2] and all(r.n_removed >= len(text) for r in rows if r.doc_id == 2)
+
+
+def test_strings_of_crowded_markers_are_dealt_out(spark, monkeypatch):
+    # Many different blocks around one common phrase, and some that repeat.
+    phrase = "a phrase that many documents share, word for word"
+    rows = [(k, f"{prose(7000 + k % 150, 12)} {phrase} {prose(8000 + k % 150, 12)}") for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {tuple(r) for r in substring_dedup.drop_repeated_strings(table).drop("text").collect()}
+    monkeypatch.setattr(substring_dedup, "BLOCKS_PER_PART", 20)
+    assert {tuple(r) for r in substring_dedup.drop_repeated_strings(table).drop("text").collect()} == whole
+
+
+def test_repeated_queries_are_searched_once(spark):
+    vectors = [(i, [math.sin(i), math.cos(i), i / 90]) for i in range(90)] + [(20, [math.sin(20), math.cos(20), 20 / 90])] * 3
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = vector_search.top_products(table, F.col("vec_id") == 20, 6).orderBy("rank").collect()
+    assert [r.rank for r in found] == [1, 2, 3, 4, 5, 6] and len({r.vec_id for r in found}) == 6
+    empty_ones = spark.createDataFrame([(i, []) for i in range(3)], "vec_id long, embedding array<double>")
+    assert vector_search.top_products(empty_ones, F.col("vec_id") == 0, 6).count() == 2
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 0.2, (300, 8)))]
