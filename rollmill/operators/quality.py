@@ -1,8 +1,7 @@
 """Declarative data-quality checks.
 
-A check selects violations; it passes when there are none. Row-level checks
-of one model are evaluated together in a single aggregation pass; uniqueness
-checks need one grouping each. The gate reports every check before it fails,
+A check selects violations; it passes when there are none. All checks of a
+model are evaluated together in one pass over it. The gate reports every check before it fails,
 and never drops rows from the models it checks.
 """
 
@@ -14,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+UNIQUENESS = ("unique", "unique_combination")
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared check: ``kind`` is not_null, unique, unique_combination,
@@ -74,28 +76,34 @@ def _row(c: Check, failures: Column) -> Column:
 
 
 def evaluate(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """One row per check: model, check, columns, failures, passed."""
+    """One row per check: model, check, columns, failures, passed.
+
+    Each model is scanned once: a row becomes one item for each uniqueness check, with the
+    check's number and the row's key, and one for each row-level check that it violates.
+    """
     parts: list[DataFrame] = []
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]
-        row_level = [c for c in mine if c.kind not in ("unique", "unique_combination")]
-        if row_level:
-            agg = df.agg(*[F.count_if(_violation(c)).alias(f"_c{i}") for i, c in enumerate(row_level)])
-            parts.append(
-                agg.select(
-                    F.explode(
-                        F.array(*[_row(c, F.col(f"_c{i}")) for i, c in enumerate(row_level)])
-                    ).alias("r")
-                ).select("r.*")
-            )
-        for c in mine:
-            if c.kind not in ("unique", "unique_combination"):
-                continue
-            cols = list(c.columns)
-            grouped = df.groupBy(*cols).count().where(F.col("count") > 1)
-            if c.kind == "unique":
-                grouped = grouped.where(F.col(cols[0]).isNotNull())
-            parts.append(grouped.agg(F.count(F.lit(1)).alias("n")).select(_row(c, F.col("n")).alias("r")).select("r.*"))
+        if not mine:
+            continue
+        items = []
+        for i, c in enumerate(mine):
+            number = F.lit(i).alias("number")
+            if c.kind in UNIQUENESS:
+                item = F.struct(number, F.to_json(F.struct(*c.columns)).alias("key"))
+                items.append(F.when(F.col(c.columns[0]).isNotNull(), item) if c.kind == "unique" else item)
+            else:
+                items.append(F.when(_violation(c), F.struct(number, F.lit(None).cast("string").alias("key"))))
+        groups = df.select(F.explode(F.array_compact(F.array(*items))).alias("item")).groupBy("item.number", "item.key").count()
+        failures = [
+            F.count_if((F.col("number") == i) & (F.col("count") > 1))
+            if c.kind in UNIQUENESS
+            else F.coalesce(F.sum(F.when(F.col("number") == i, F.col("count"))), F.lit(0))
+            for i, c in enumerate(mine)
+        ]
+        found = groups.agg(*[n.alias(f"_c{i}") for i, n in enumerate(failures)])
+        rows = F.array(*[_row(c, F.col(f"_c{i}")) for i, c in enumerate(mine)])
+        parts.append(found.select(F.explode(rows).alias("r")).select("r.*"))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from rollmill.operators import quality as q
 from rollmill.operators import sinks
 from rollmill.plans import coil_reports as reports
-from rollmill.plans import coil_plans, coils, shifts, staging
+from rollmill.plans import coil_plans, coils, line_load, shifts, signal_mart, staging
+from rollmill.plans import signals as sig
 from rollmill.session import new_work_dir, prepare
 from rollmill.sources.raw import read_raw
 
@@ -456,3 +457,18 @@ def coil_duration_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per crew: median and 95th percentile of process duration."""
     b = MillBuild(spark, input_dir)
     return reports.coil_duration_percentiles(b.fact_coil_completion, b.dim_shift)
+
+
+def shift_line_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per shift: coils handled, time with and without a coil on the line, most coils at once."""
+    b = MillBuild(spark, input_dir)
+    return line_load.shift_line_load(b.tracking, b.shifts)
+
+
+def signal_mart_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The minute fact of the signal star schema, written with its dimensions, each replaced in full."""
+    b = MillBuild(spark, input_dir)
+    signals = sinks.overwrite_table(signal_mart.dim_signal(b.raw("signal_master")), f"{b.warehouse}/dim_signal")
+    rollup = sig.rollup_1min_extended(b.raw("signals"), F.lit(None).cast("timestamp_ntz"))
+    fact = signal_mart.fact_signal_minute(rollup, signals, b.shifts, b.dim_shift)
+    return sinks.overwrite_table(fact, f"{b.warehouse}/fact_signal_minute")
