@@ -6,9 +6,12 @@ counted, and a line whose key is long enough and found in enough documents is
 dropped from every document. The other lines stay unchanged, joined in their order.
 
 A null or empty text is one empty line. Each row of the table counts as a document,
-also when rows repeat, unless other documents to count in are given, such as one of each
-group of near copies: then the lines of a text don't go only because it has copies. An empty
-table gives an empty result. Further columns pass through unchanged; columns called
+also when rows repeat. With ``copies_once``, documents count by what stands around the line:
+those with the same least hash among their other lines count as one. Copies and near copies
+share most lines and so mostly that hash, and their lines don't all go only because there are
+several of them. In a very large family of near copies, enough of them may still differ in it.
+
+An empty table gives an empty result. Further columns pass through unchanged; columns called
 ``n_lines`` and ``n_dropped`` are replaced.
 """
 
@@ -46,21 +49,21 @@ def _row_key() -> list[Column]:
 
 
 def drop_common_lines(
-    documents: DataFrame,
-    min_documents: int = MIN_DOCUMENTS,
-    min_chars: int = MIN_CHARS,
-    counted_in: DataFrame | None = None,
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS, copies_once: bool = False
 ) -> DataFrame:
-    """``documents`` without their common lines, with ``n_lines`` before and ``n_dropped``.
-
-    Lines are common if found in ``min_documents`` of ``counted_in``, by default ``documents``.
-    """
+    """``documents`` without their common lines, with ``n_lines`` before and ``n_dropped``."""
     keyed = documents.select(*_row_key(), _line_keys(min_chars).alias("keys"))
-    counted = keyed if counted_in is None else counted_in.select(_line_keys(min_chars).alias("keys"))
     # The outer forms spare a filter that would compute the keys a second time.
+    found = keyed.select(F.array_distinct("keys").alias("keys"))
+    if copies_once:
+        least = F.slice(F.array_sort("keys"), 1, 2)  # nulls come last
+        found = found.select(F.explode_outer("keys").alias("key"), least.alias("least"))
+        around = F.when(F.col("key") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
+        found = found.select("key", around.alias("around")).distinct()
+    else:
+        found = found.select(F.explode_outer("keys").alias("key"))
     common = (
-        counted.select(F.explode_outer(F.array_distinct("keys")).alias("key"))
-        .filter("key IS NOT NULL")
+        found.filter("key IS NOT NULL")
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("documents"))
         .filter(F.col("documents") >= min_documents)
