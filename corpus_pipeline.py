@@ -29,9 +29,8 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_common_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    # Counted once for each group of near copies, lines don't go from all of them before one is chosen.
-    one_of_each = near_dedup.drop_near_duplicates(documents)
-    return _like(documents, line_dedup.drop_common_lines(documents, counted_in=one_of_each))
+    # Counted for each document, the lines of near copies would go from all of them before one is chosen.
+    return _like(documents, line_dedup.drop_common_lines(documents, copies_once=True))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
