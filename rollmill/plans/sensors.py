@@ -10,9 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollmill.operators import sinks
+from rollmill.plans import batches
 from rollmill.plans import signals as sig
 from rollmill.plans.staging import latest_extract
 from rollmill.session import new_work_dir, prepare
@@ -33,7 +33,7 @@ def _signals(spark: SparkSession, input_dir: str) -> DataFrame:
 def upsert_rollup(spark: SparkSession, table: str, updates: DataFrame, work_dir: str) -> DataFrame:
     """Upsert rollup rows by bucket; returns the stored table without its partition column."""
     partition = sig.HISTORY_PARTITION
-    updates = updates.withColumn(partition, F.to_date("event_time_minute"))
+    updates = sig.with_rollup_partition(updates, partition)
     return sinks.keyed_upsert(spark, table, updates, sig.BUCKET, [partition], work_dir).drop(partition)
 
 
@@ -49,31 +49,6 @@ def signal_affected_minutes(spark: SparkSession, input_dir: str) -> DataFrame:
     return sig.affected_minutes(_signals(spark, input_dir))
 
 
-def incremental_refresh(
-    spark: SparkSession, table: str, readings: DataFrame, through_batch: int, batch: DataFrame, work_dir: str
-) -> DataFrame:
-    """One incremental run: recompute the buckets ``batch`` touches over all
-    readings with ``batch_id <= through_batch`` and upsert them whole."""
-    seen = readings.where(F.col("batch_id") <= F.lit(through_batch))
-    return upsert_rollup(spark, table, sig.recompute_touched(seen, batch, extended=False), work_dir)
-
-
-def batch_ranges(readings: DataFrame, run_minutes: int) -> list[tuple[int, int]]:
-    """Consecutive batch-id ranges, one per run, oldest first.
-
-    One (first, last) pair per run; the list is as long as the number of
-    runs, not the number of readings.
-    """
-    rows = (
-        readings.select(F.floor(F.col("batch_id") / F.lit(run_minutes)).alias("r"), "batch_id")
-        .groupBy("r")
-        .agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
-        .orderBy("r")
-        .collect()
-    )
-    return [(r["lo"], r["hi"]) for r in rows]
-
-
 def signal_batch_upsert(
     spark: SparkSession,
     input_dir: str,
@@ -89,14 +64,15 @@ def signal_batch_upsert(
     """
     readings = _signals(spark, input_dir)
     wh = warehouse or new_work_dir(spark, "signal-batch-upsert")
-    table = f"{wh}/stg_signal_1min"
-    out = None
-    for lo, hi in batch_ranges(readings, run_minutes):
-        batch = readings.where(F.col("batch_id").between(lo, hi))
-        out = incremental_refresh(spark, table, readings, hi, batch, wh)
-    if out is None:
+    # A replay into an existing warehouse receives the history anew.
+    store, table = new_work_dir(spark, "received-readings"), f"{wh}/stg_signal_1min"
+    batches.receive(readings, store, sig.HISTORY_PARTITION)
+    for first, last in batches.runs(spark, store, run_minutes):
+        batches.refresh(spark, store, table, first, last, wh, sig.HISTORY_PARTITION)
+    if not sinks.path_exists(spark, table):
         return sig.rollup_1min(readings.limit(0))
-    return out
+    stored = sig.with_rollup_partition(sig.rollup_1min(readings), sig.HISTORY_PARTITION).schema
+    return sinks.read_table(spark, table, stored).drop(sig.HISTORY_PARTITION)
 
 
 def signal_minute_stats(spark: SparkSession, input_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -104,9 +104,13 @@ def rollup_1min_extended(readings: DataFrame, updated_at: dt.datetime | F.Column
     )
 
 
-def with_rollup_partition(rollup: DataFrame) -> DataFrame:
-    """Add the storage partition of a rollup row: the UTC hour of its minute."""
-    return rollup.withColumn(ROLLUP_PARTITION, F.date_format("event_time_minute", "yyyyMMddHH").cast("long"))
+def with_rollup_partition(
+    rows: DataFrame, partition: str = ROLLUP_PARTITION, time: str = "event_time_minute"
+) -> DataFrame:
+    """Add the storage partition of a rollup row or reading: the UTC hour or date of its time."""
+    if partition == HISTORY_PARTITION:
+        return rows.withColumn(partition, F.to_date(time))
+    return rows.withColumn(partition, F.date_format(time, "yyyyMMddHH").cast("long"))
 
 
 def touched_buckets(batch: DataFrame) -> DataFrame:

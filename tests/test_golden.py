@@ -3,12 +3,13 @@ and a late sensor reading."""
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from rawdata import EPOCH, conversion_row, day, shift_row, write_tables
 from rollmill.operators import history as hist
-from rollmill.plans import mill, sensors
+from rollmill.plans import batches, mill
 
 
 @pytest.fixture()
@@ -153,12 +154,35 @@ def test_late_reading_recomputes_whole_bucket(spark, scratch):
     readings = _readings(spark, first + late)
     table = scratch + "/rollup"
     wh = scratch + "/wh"
-    b1 = readings.where("batch_id = 1")
-    sensors.incremental_refresh(spark, table, readings, 1, b1, wh)
-    out = sensors.incremental_refresh(spark, table, readings, 2, readings.where("batch_id = 2"), wh)
-    stored = sorted(map(tuple, out.collect()))
+    store = scratch + "/received"
+    batches.receive(readings, store)
+    assert batches.runs(spark, store) == [(1, 1), (2, 2)]
+    refreshed = lambda: sorted(map(tuple, spark.read.parquet(table).drop("event_hour").collect()))
+    for batch in (1, 2):
+        batches.refresh(spark, store, table, batch, batch, wh)
+    stored = refreshed()
     got = {r[2].minute: (r[3], r[4], r[5]) for r in stored}
     assert got == {0: (82.0, 80.0, 2), 1: (79.0, 79.0, 1)}
     # Aggregating the late batch alone would give (81, 81, 2); replaying changes nothing.
-    again = sensors.incremental_refresh(spark, table, readings, 2, readings.where("batch_id = 2"), wh)
-    assert sorted(map(tuple, again.collect())) == stored
+    batches.refresh(spark, store, table, 2, 2, wh)
+    assert refreshed() == stored
+
+
+def test_a_batch_reads_and_rewrites_only_the_hours_it_touches(spark, scratch):
+    at = lambda hour, minute: dt.datetime(2024, 1, 1, hour, minute)
+    first = [("d", "s", at(h, 0), float(h), 1) for h in range(8, 12)]
+    second = [("d", "s", at(9, 0), 90.0, 2), ("d", "s", at(11, 30), 1.0, 2), (None, "s", at(8, 0), 1.0, 2)]
+    store, table = scratch + "/received", scratch + "/rollup"
+    batches.receive(_readings(spark, first), store)
+    batches.refresh(spark, store, table, 1, 1, scratch)
+    before = {f.parent.name: f.name for f in Path(table).glob("*/*.parquet")}
+    batches.receive(_readings(spark, second), store)
+    seen = batches.seen_readings(spark, store, 2, 2, "event_hour")
+    assert {Path(f).parent.name for f in seen.inputFiles()} == {"event_hour=2024010109", "event_hour=2024010111"}
+    batches.refresh(spark, store, table, 2, 2, scratch)
+    after = {f.parent.name: f.name for f in Path(table).glob("*/*.parquet")}
+    assert {hour for hour in after if after[hour] != before[hour]} == {"event_hour=2024010109", "event_hour=2024010111"}
+    rows = {(r.event_time_minute.hour, r.event_time_minute.minute): (r.max_value, r.batch_id) for r in spark.read.parquet(table).collect()}
+    assert rows == {(8, 0): (8.0, 1), (9, 0): (90.0, 2), (10, 0): (10.0, 1), (11, 0): (11.0, 1), (11, 30): (1.0, 2)}
+    # A batch without usable readings touches nothing.
+    batches.refresh(spark, store, table, 3, 3, scratch)
