@@ -60,7 +60,8 @@ def session_starts(
         "_is_start", F.col("_prev").isNull() | (F.col(ts) >= F.col("_prev") + gap)
     )
     start_if = F.when(F.col("_is_start"), F.col(ts))
-    w = Window.partitionBy(*keys, SLICE).orderBy(ts).rowsBetween(
+    # A range, so that rows with equal times find the same start.
+    w = Window.partitionBy(*keys, SLICE).orderBy(ts).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     inner = tagged.withColumn("_inner_start", F.max(start_if).over(w))
@@ -72,3 +73,43 @@ def session_starts(
         .withColumn(out, F.coalesce(F.col("_inner_start"), F.col("_carry")))
         .drop("_prev", "_is_start", "_inner_start", "_carry", SLICE)
     )
+
+
+def exact_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, float], slice_width: float) -> DataFrame:
+    """For each ``key``, ``n`` rows and the named ``quantiles`` of ``value``, interpolated linearly.
+
+    Rows are counted by value, then by slices of ``slice_width``. The slices tell where the
+    wanted ranks lie, so only the values in those slices are put in order. ``value`` must be
+    non-NULL; a NULL key is a key of its own.
+    """
+    counts = df.groupBy(key, F.col(value).cast("double").alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
+    counts = counts.withColumn(SLICE, F.floor(F.col("_value") / slice_width))
+    of_key = Window.partitionBy(key)
+    slices = (
+        counts.groupBy(key, SLICE)
+        .agg(F.sum("_count").alias("_in_slice"))
+        .withColumn("n", F.sum("_in_slice").over(of_key))
+        .withColumn("_end", F.sum("_in_slice").over(of_key.orderBy(SLICE)))
+    )
+    # Each quantile lies between two ranks (from 0), nearer to the one of greater share.
+    ranks = []
+    for name, q in quantiles.items():
+        at = F.lit(q) * (F.col("n") - 1)
+        upper = at - F.floor(at)
+        for rank, share in ((F.floor(at), 1 - upper), (F.floor(at) + 1, upper)):
+            ranks.append(F.struct(F.lit(name).alias("name"), rank.alias("rank"), share.alias("share")))
+    wanted = (
+        slices.withColumn("_wanted", F.explode(F.array(*ranks)))
+        .where("_wanted.share > 0 AND _wanted.rank < _end AND _wanted.rank >= _end - _in_slice")
+        .select(F.col(key).alias("_key"), F.col(SLICE).alias("_wanted_slice"), "n", "_wanted", (F.col("_end") - F.col("_in_slice")).alias("_before"))
+    )
+    found = counts.join(wanted, F.col(key).eqNullSafe(F.col("_key")) & (F.col(SLICE) == F.col("_wanted_slice")))
+    through = F.col("_before") + F.sum("_count").over(Window.partitionBy(key, "_wanted").orderBy("_value"))
+    values = (
+        found.withColumn("_through", through)
+        .where("_through > _wanted.rank")
+        .groupBy(key, "n", "_wanted")
+        .agg(F.min("_value").alias("_value"))
+    )
+    part = F.col("_wanted.share") * F.col("_value")
+    return values.groupBy(key, "n").agg(*[F.sum(F.when(F.col("_wanted.name") == name, part)).alias(name) for name in quantiles])

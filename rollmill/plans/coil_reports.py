@@ -16,6 +16,7 @@ from rollmill.functions.columns import (
     zero_to_null,
 )
 from rollmill.operators.joins import broadcast_if_small
+from rollmill.operators.sequence import exact_quantiles
 from rollmill.plans.coils import base_shift_per_hour, coil_length, with_dim_shift
 from rollmill.sources.raw import R_CNVACT
 
@@ -322,13 +323,11 @@ def coil_duration_percentiles(fact_completion: DataFrame, dim_shift: DataFrame)
         dim_shift,
         "group_name",
     )
-    d = F.col("coil_completion_duration")
-    return rows.groupBy("group_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(d.cast("double"), F.lit(0.5)).alias("median_seconds"),
-        F.percentile(d.cast("double"), F.lit(0.95)).alias("p95_seconds"),
-        F.min(d).alias("min_seconds"),
-        F.max(d).alias("max_seconds"),
+    d = "coil_completion_duration"
+    quantiles = exact_quantiles(rows, "group_name", d, {"median_seconds": 0.5, "p95_seconds": 0.95}, slice_width=60)
+    ends = rows.groupBy(F.col("group_name").alias("_g")).agg(F.min(d).alias("min_seconds"), F.max(d).alias("max_seconds"))
+    return quantiles.join(ends, F.col("group_name").eqNullSafe(F.col("_g"))).select(
+        "group_name", "n", "median_seconds", "p95_seconds", "min_seconds", "max_seconds"
     )
 
 

@@ -319,11 +319,15 @@ def late_repair(readings: DataFrame, rollup: DataFrame, run_ts: dt.datetime, loo
     lookback refresh, ``was_absent`` whether the bucket had no row at all.
     """
     late = F.col("arrived_at") > F.col("event_time_minute") + F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
-    fresh = with_minute(usable(readings)).groupBy(*BUCKET).agg(*extended_aggs(), F.count_if(late).alias("missed_count"))
+    rows = with_minute(usable(readings))
+    # Few buckets have late readings; only theirs are aggregated.
+    incomplete = rows.where(late).select(*BUCKET).distinct()
+    fresh = rows.join(incomplete, BUCKET, "left_semi").groupBy(*BUCKET).agg(
+        *extended_aggs(), F.count_if(late).alias("missed_count")
+    )
     stored = rollup.select(*BUCKET, F.col("record_count").alias("stored_count"))
     return (
-        fresh.where(F.col("missed_count") > 0)
-        .join(stored, BUCKET, "left")
+        fresh.join(stored, BUCKET, "left")
         .where(F.coalesce("stored_count", F.lit(0)) < F.col("record_count"))
         .withColumn("updated_at", F.lit(run_ts).cast("timestamp_ntz"))
         .select(*EXTENDED_COLUMNS, "missed_count", F.col("stored_count").isNull().alias("was_absent"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rawdata import data_dir
 from rollmill.operators import sinks
 from rollmill.operators.joins import point_in_interval_join
-from rollmill.operators.sequence import session_starts, with_previous_time
+from rollmill.operators.sequence import exact_quantiles, session_starts, with_previous_time
 from rollmill.plans import mill, sensors
 from rollmill.plans import signals as sig
 from rollmill.streaming import rollups as so
@@ -320,6 +320,18 @@ def test_sliding_average_stream_equals_batch(spark, scratch):
     assert norm(streamed) == norm(batch)
 
 
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rnd = random.Random(4)
+    values = {k: [rnd.choice([rnd.uniform(-500, 5000), 60.0, 1e12]) for _ in range(n)] for k, n in (("a", 1), ("b", 2), (None, 301), ("c", 1000))}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "crew string, seconds double")
+    got = exact_quantiles(df, "crew", "seconds", {"low": 0.0, "mid": 0.5, "high": 0.95, "top": 1.0}, 60).collect()
+    assert {r.crew: r.n for r in got} == {k: len(vs) for k, vs in values.items()}
+    for r in got:
+        assert np.allclose([r.low, r.mid, r.high, r.top], np.quantile(values[r.crew], [0, 0.5, 0.95, 1]), rtol=1e-9)
+
+
 def test_rollup_statement_rerun_changes_nothing(spark, scratch):
     base = os.path.join(data_dir(), "sf0.001")
     first = sorted(map(tuple, sensors.signal_rollup_statement(spark, base, scratch + "/wh").collect()), key=str)
