@@ -4,6 +4,7 @@ that the tests build, including odd rows (NULLs, repeats, borders)."""
 import datetime as dt
 import os
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -389,3 +390,33 @@ def test_coil_signal_profile_counts_readings_inside_each_rolling_span(spark):
         inside = [t for t in times if s <= t < e]
         expected[coil] = (len(inside), float(min(inside)), float(max(inside)), "mm")
     assert got == expected
+
+
+def test_coil_signal_profile_of_overlapping_spans_equals_brute_force(spark):
+    rng = random.Random(5)
+    second = [rng.choice([0, 64, 1800, 1801.5, 5000]) + rng.randrange(3600) for _ in range(40)]
+    spans = [(f"C{i}", s, s + rng.choice([0.000001, 1, 700, 1900, 2100, 20000])) for i, s in enumerate(second)]
+    trk = spark.createDataFrame(
+        [(c, at(s), at(e)) for c, s, e in spans],
+        "coil_id string, fce_extract_timestamp_utc timestamp_ntz, dc_z_off_timestamp_utc timestamp_ntz",
+    )
+    taken = [(rng.choice("ab"), s, rng.choice([None, 0.1, 5.0, rng.random()])) for s in second + [rng.randrange(30000) for _ in range(300)]]
+    readings = _readings(spark, [("d", g, at(s), v, 1, "f", at(s)) for g, s, v in taken])
+    master = spark.createDataFrame([], "device_id string, signal_id string, unit string, description string")
+    profile = sig.coil_signal_profile(readings, trk, master)
+    expected = {}
+    for coil, start, end in spans:
+        for g in "ab":
+            inside = [(s, v) for name, s, v in taken if name == g and at(start) <= at(s) < at(end)]
+            values = [v for _, v in inside if v is not None]
+            if inside:
+                expected[coil, g] = (
+                    len(inside), len(values),
+                    pytest.approx(statistics.mean(values)) if values else None,
+                    pytest.approx(statistics.stdev(values)) if len(values) > 1 else None,
+                    min(values, default=None), max(values, default=None), at(min(inside, key=lambda r: r[0])[0]), at(max(inside, key=lambda r: r[0])[0]),
+                )
+    assert {(r.coil_id, r.signal_id): tuple(r)[3:11] for r in profile.collect()} == expected
+    # Pairing each reading with each coil around it would grow with the square of both.
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "<" in line]
